@@ -43,10 +43,11 @@ def snapshot_hour(ts: str = "fetched_at"):
     return F.date_trunc("hour", F.col(ts))
 
 
-def project_snapshots(valid: DataFrame) -> DataFrame:
-    """Valid records as snapshot rows, stamped with the fetch hour."""
+def project_snapshots(valid: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Valid records as snapshot rows, stamped with the fetch hour; ``extra`` columns are kept."""
     return valid.select(
         *POSITION,
+        *extra,
         F.col("id").alias("coin_id"),
         snapshot_hour().alias("snapshot_timestamp"),
         F.col("current_price").alias("price_usd"),

@@ -42,7 +42,7 @@ def page_status(pages: DataFrame) -> DataFrame:
     return validate_pages(pages).select("page_id", "fetched_at", "page_no", "status")
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
+def parse_pages(pages: DataFrame, keep_landing: bool = False) -> DataFrame:
     """One row per object of every ok page, with its 0-based array position ``seq``.
 
     Pages are parsed with the fixed feed schema: missing keys, JSON nulls and
@@ -55,13 +55,20 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     exploded = ok.select(
         "fetched_at",
         "page_no",
+        "landed_at",
+        "page_id",
         F.xxhash64("body").alias("body_hash"),
         F.posexplode(F.from_json(trimmed_body(), schemas.FEED_PAGE)).alias("seq", "obj"),
     ).filter(F.col("obj").isNotNull())
     records = exploded.select(
-        "fetched_at", "page_no", "body_hash", F.col("seq").cast("int").alias("seq"), "obj.*"
+        "fetched_at", "page_no", "landed_at", "page_id", "body_hash", F.col("seq").cast("int").alias("seq"), "obj.*"
     )
-    return records.dropDuplicates(["fetched_at", "page_no", "body_hash", "seq"]).select(*RECORD_COLUMNS)
+    key = ["fetched_at", "page_no", "body_hash", "seq"]
+    if not keep_landing:
+        return records.dropDuplicates(key).select(*RECORD_COLUMNS)
+    fields = [c for c in RECORD_COLUMNS if c not in ("fetched_at", "page_no", "seq")]
+    first = records.groupBy(*key).agg(F.min(F.struct("landed_at", "page_id", *fields)).alias("r"))
+    return first.select("fetched_at", "page_no", "seq", "r.*").select(*RECORD_COLUMNS, "landed_at", "page_id")
 
 
 def late_pages(pages: DataFrame, bucket_hours: int = 1) -> DataFrame:

@@ -83,15 +83,15 @@ def asset_changes(existing: DataFrame, updated: DataFrame) -> DataFrame:
     )
 
 
-def first_records(incoming: DataFrame) -> DataFrame:
-    """Per (coin_id, hour): the incoming snapshot with the smallest (fetched_at, page_no, seq).
+def first_records(incoming: DataFrame, order: list[str] = ORDER) -> DataFrame:
+    """Per (coin_id, hour): the incoming snapshot first in ``order`` (default (fetched_at, page_no, seq)).
 
     ``min`` of a struct orders by its fields in turn, so one partially
     aggregated ``groupBy`` picks the first write.
     """
     values = [c for c in schemas.SNAPSHOT_COLUMNS if c not in KEY]
-    first = incoming.groupBy(*KEY).agg(F.min(F.struct(*ORDER, *values)).alias("w"))
-    return first.select(*KEY, *[F.col("w." + c).alias(c) for c in ORDER + values])
+    first = incoming.groupBy(*KEY).agg(F.min(F.struct(*order, *values)).alias("w"))
+    return first.select(*KEY, *[F.col("w." + c).alias(c) for c in list(order) + values])
 
 
 def stored_keys_near(existing: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -105,14 +105,15 @@ def stored_keys_near(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     return keys.join(F.broadcast(dates), "snapshot_date", "left_semi").select(*KEY)
 
 
-def new_snapshots(existing: DataFrame, incoming: DataFrame, keep_origin: bool = False) -> DataFrame:
-    """Incoming snapshots whose (coin_id, hour) key is not stored; first write wins.
+def new_snapshots(existing: DataFrame, incoming: DataFrame, keep_origin: bool = False,
+                  order: list[str] = ORDER) -> DataFrame:
+    """Incoming snapshots whose (coin_id, hour) key is not stored; first write in ``order`` wins.
 
-    With ``keep_origin`` the winning record's fetched_at, page_no and seq are kept.
+    With ``keep_origin`` the winning record's ``order`` columns are kept.
     """
-    first = first_records(incoming)
+    first = first_records(incoming, order)
     fresh = first.join(stored_keys_near(existing, incoming), KEY, "left_anti")
-    cols = schemas.SNAPSHOT_COLUMNS + (ORDER if keep_origin else [])
+    cols = schemas.SNAPSHOT_COLUMNS + (list(order) if keep_origin else [])
     return fresh.select(*cols)
 
 

@@ -171,6 +171,16 @@ class MarketStore:
             return self._read_path(table, bases[-1].path)
         return self.spark.createDataFrame([], schema)
 
+    def read_version(self, table: str, version: int) -> DataFrame:
+        """A committed version of a replaced table; version 0 is its base, or empty."""
+        if version > 0:
+            path = next(r.path for r in self._entries(table, "version") if r.version == version)
+            return self._read_path(table, path)
+        bases = self._entries(table, "base")
+        if bases:
+            return self._read_path(table, bases[-1].path)
+        return self.spark.createDataFrame([], self.schemas[table])
+
     def read_snapshots_between(self, start, end) -> DataFrame:
         """Price history rows with ``start <= snapshot_timestamp <= end``.
 
