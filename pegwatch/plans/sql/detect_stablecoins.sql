@@ -1,0 +1,13 @@
+-- Assets whose 24 newest prices lie in [0.95, 1.05] with a mean in [0.97, 1.03], at least 3 rows.
+WITH ranked AS (
+    SELECT coin_id, price_usd,
+           row_number() OVER (PARTITION BY coin_id ORDER BY snapshot_timestamp DESC) AS rn
+    FROM price_snapshots
+), stats AS (
+    SELECT coin_id, count(*)::BIGINT AS n_snapshots, min(price_usd) AS min_p, max(price_usd) AS max_p,
+           avg(price_usd) AS avg_p
+    FROM ranked WHERE rn <= 24 GROUP BY coin_id
+)
+SELECT * FROM stats
+WHERE n_snapshots >= 3 AND min_p >= 0.95::DOUBLE AND max_p <= 1.05::DOUBLE
+  AND avg_p >= 0.97::DOUBLE AND avg_p <= 1.03::DOUBLE

@@ -1,0 +1,13 @@
+-- Assets raising each flag, and the sum of the five counts.
+WITH s AS (
+    SELECT coalesce(sum(flag_stablecoin_depeg), 0)::BIGINT AS d, coalesce(sum(flag_extreme_turnover), 0)::BIGINT AS e,
+           coalesce(sum(flag_high_turnover), 0)::BIGINT AS h, coalesce(sum(flag_recent_listing), 0)::BIGINT AS r,
+           coalesce(sum(flag_low_history), 0)::BIGINT AS l
+    FROM {{coin_analytics}} a
+)
+SELECT 'flag_stablecoin_depeg' AS flag, d AS assets FROM s UNION ALL
+SELECT 'flag_extreme_turnover', e FROM s UNION ALL
+SELECT 'flag_high_turnover', h FROM s UNION ALL
+SELECT 'flag_recent_listing', r FROM s UNION ALL
+SELECT 'flag_low_history', l FROM s UNION ALL
+SELECT 'total_flags', d + e + h + r + l FROM s

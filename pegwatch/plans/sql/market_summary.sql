@@ -1,0 +1,8 @@
+-- One-row overview of the analytics view with the cap share of ticker AUR.
+SELECT coalesce(sum(market_cap), 0)::DOUBLE AS total_market_cap,
+       coalesce(sum(volume_24h), 0)::DOUBLE AS total_volume_24h,
+       count(*)::BIGINT AS coin_count, max(latest_snapshot) AS data_freshness,
+       CASE WHEN coalesce(sum(market_cap), 0) = 0 THEN 0.0
+            ELSE 100.0 * coalesce(sum(CASE WHEN symbol = 'AUR' THEN market_cap END), 0) / sum(market_cap) END::DOUBLE
+           AS btc_dominance
+FROM {{coin_analytics}} a

@@ -1,0 +1,2 @@
+-- Assets per displayed tier.
+SELECT tier_display, count(*)::BIGINT AS coins FROM {{coin_analytics}} a GROUP BY tier_display
