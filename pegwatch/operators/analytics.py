@@ -26,12 +26,16 @@ DEFAULT_VIEW = "v_coin_analytics"
 def latest_per_asset(snapshots: DataFrame) -> DataFrame:
     """Each asset's own newest snapshot, however old.
 
-    ``max`` of a struct led by the timestamp picks the newest row in one
-    partially aggregated ``groupBy``, with no self-join.
+    ``max_by`` of each column on the timestamp picks the newest row in one
+    partially aggregated hash ``groupBy``, with no self-join. Timestamps are
+    unique per asset, so every column comes from the same row; a null value
+    at the newest row stays null.
     """
-    values = [c for c in schemas.SNAPSHOT_COLUMNS if c != "coin_id"]
-    latest = snapshots.groupBy("coin_id").agg(F.max(F.struct(*values)).alias("s"))
-    return latest.select("coin_id", *[F.col("s." + c).alias(c) for c in values])
+    values = [c for c in schemas.SNAPSHOT_COLUMNS if c not in ("coin_id", "snapshot_timestamp")]
+    return snapshots.groupBy("coin_id").agg(
+        F.max("snapshot_timestamp").alias("snapshot_timestamp"),
+        *[F.max_by(c, "snapshot_timestamp").alias(c) for c in values],
+    )
 
 
 def history_stats(snapshots: DataFrame) -> DataFrame:
@@ -47,10 +51,10 @@ def history_stats(snapshots: DataFrame) -> DataFrame:
 
 
 def latest_and_history(snapshots: DataFrame) -> DataFrame:
-    """Newest snapshot and all-history statistics per asset, in one aggregation."""
-    latest = F.max(F.struct("snapshot_timestamp", *MARKET)).alias("s")
+    """Newest snapshot and all-history statistics per asset, in one hash aggregation."""
     return snapshots.groupBy("coin_id").agg(
-        latest,
+        F.max("snapshot_timestamp").alias("latest_snapshot"),
+        *[F.max_by(c, "snapshot_timestamp").alias(c) for c in MARKET],
         F.count(F.lit(1)).alias("n_snapshots"),
         F.min("snapshot_timestamp").alias("first_snapshot"),
         F.min("price_usd").alias("min_price_7d"),
@@ -106,8 +110,8 @@ def asset_analytics(coins: DataFrame, snapshots: DataFrame, classes: DataFrame,
         .join(cls, "coin_id", "left")
         .select(
             "coin_id", "symbol", "name", "image_url", "first_seen_at",
-            F.col("s.snapshot_timestamp").alias("latest_snapshot"),
-            *[F.col("s." + c).alias(c) for c in MARKET],
+            "latest_snapshot",
+            *MARKET,
             "n_snapshots", "first_snapshot", "min_price_7d", "max_price_7d", "avg_price_7d",
             "classified_tier", "classification_source", "classification_notes",
         )

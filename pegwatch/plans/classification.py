@@ -10,7 +10,7 @@ from pegwatch import rules
 from pegwatch.operators import analytics as A
 from pegwatch.operators import classify as C
 from pegwatch.operators import reports as R
-from pegwatch.session import as_of_literal, work_dir
+from pegwatch.session import as_of_literal, checkpointed, work_dir
 from pegwatch.sources.store import MarketStore
 from pegwatch.sources.tables import read_tables, table_path
 
@@ -90,7 +90,8 @@ def run_reliability_migration(store: MarketStore, as_of, view_name: str = A.DEFA
     refreshed = C.upsert_stablecoins(C.seed_registry(classes, registry, as_of_col), detected, as_of_col)
     store.write_version("coin_classifications", refreshed)
     written = store.read("coin_classifications")
-    view = A.publish_analytics(A.asset_analytics(coins, snaps, written, as_of_col), view_name)
+    # The four reports share one materialised view instead of recomputing it.
+    view = A.publish_analytics(checkpointed(A.asset_analytics(coins, snaps, written, as_of_col)), view_name)
     reports = {
         "classification_counts": C.classification_counts(registry, detected, written),
         "tier_counts": R.tier_counts(view),
