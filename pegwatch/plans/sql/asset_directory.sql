@@ -1,0 +1,4 @@
+-- Every analysed asset with its display label.
+SELECT coin_id, market_cap_rank,
+       '#' || coalesce(CAST(market_cap_rank AS VARCHAR), '?') || ' ' || coalesce(name, 'None') || ' (' || symbol || ')' AS label
+FROM {{coin_analytics}} a

@@ -1,0 +1,5 @@
+-- Assets and flag counts per displayed tier.
+SELECT tier_display, count(*)::BIGINT AS assets, sum(flag_stablecoin_depeg)::BIGINT AS depeg,
+       sum(flag_extreme_turnover)::BIGINT AS extreme_turnover, sum(flag_high_turnover)::BIGINT AS high_turnover,
+       sum(flag_recent_listing)::BIGINT AS recent_listing, sum(flag_low_history)::BIGINT AS low_history
+FROM {{coin_analytics}} a GROUP BY tier_display

@@ -1,0 +1,6 @@
+-- View rows whose newest snapshot is older than the newest hour of the history.
+SELECT coin_id, latest_snapshot,
+       ((epoch_us((SELECT max(snapshot_timestamp) FROM price_snapshots)) - epoch_us(latest_snapshot)) // 3600000000)::BIGINT
+           AS hours_behind,
+       market_cap, tier_display
+FROM {{coin_analytics}} a WHERE latest_snapshot < (SELECT max(snapshot_timestamp) FROM price_snapshots)

@@ -1,0 +1,6 @@
+-- Cap and volume per displayed tier with the tier's share of the total cap.
+SELECT tier_display, count(*)::BIGINT AS assets, sum(market_cap)::DOUBLE AS market_cap,
+       coalesce(sum(volume_24h), 0)::DOUBLE AS volume_24h,
+       CASE WHEN (SELECT sum(market_cap) FROM {{coin_analytics}} t) = 0 THEN 0.0
+            ELSE 100.0 * sum(market_cap) / (SELECT sum(market_cap) FROM {{coin_analytics}} t) END::DOUBLE AS cap_share_pct
+FROM {{coin_analytics}} a GROUP BY tier_display
