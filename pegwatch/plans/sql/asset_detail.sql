@@ -1,0 +1,3 @@
+-- Price, change and displayed tier of the registry assets.
+SELECT coin_id, price_usd, price_change_pct_24h, tier_display FROM {{coin_analytics}} a
+WHERE coin_id IN (SELECT coin_id FROM commodity_registry)

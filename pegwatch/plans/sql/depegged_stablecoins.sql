@@ -1,0 +1,3 @@
+-- Depegged stablecoins with their unsigned deviation in percent.
+SELECT coin_id, symbol, name, price_usd, abs(price_usd - 1.0::DOUBLE) * 100.0::DOUBLE AS deviation_pct
+FROM {{coin_analytics}} a WHERE flag_stablecoin_depeg = 1

@@ -1,0 +1,6 @@
+-- Active flag labels per analysed asset.
+SELECT coin_id, concat_ws(', ',
+    CASE WHEN flag_stablecoin_depeg = 1 THEN 'Off-peg' END, CASE WHEN flag_extreme_turnover = 1 THEN 'Extreme vol' END,
+    CASE WHEN flag_high_turnover = 1 THEN 'High vol' END, CASE WHEN flag_recent_listing = 1 THEN 'New' END,
+    CASE WHEN flag_low_history = 1 THEN 'Low history' END) AS flags
+FROM {{coin_analytics}} a

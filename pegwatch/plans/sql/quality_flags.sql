@@ -1,0 +1,3 @@
+-- The five flags per analysed asset, classified turnover scope.
+SELECT coin_id, flag_stablecoin_depeg, flag_extreme_turnover, flag_high_turnover, flag_recent_listing, flag_low_history
+FROM {{coin_analytics}} a

@@ -1,0 +1,8 @@
+-- The five flags with turnover tested for every asset that is not Tier S.
+SELECT coin_id, flag_stablecoin_depeg,
+       CASE WHEN tier <> 'TIER_S_STABLECOIN' AND market_cap > 0 AND volume_24h > 5 * market_cap THEN 1 ELSE 0 END
+           AS flag_extreme_turnover,
+       CASE WHEN tier <> 'TIER_S_STABLECOIN' AND market_cap > 0 AND volume_24h > 2 * market_cap
+                 AND volume_24h <= 5 * market_cap THEN 1 ELSE 0 END AS flag_high_turnover,
+       flag_recent_listing, flag_low_history
+FROM {{coin_analytics}} a

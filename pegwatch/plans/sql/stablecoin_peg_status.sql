@@ -1,0 +1,6 @@
+-- Signed deviation and peg status of every Tier S asset.
+SELECT coin_id, symbol, name, price_usd, market_cap, market_cap_rank,
+       (price_usd - 1.0::DOUBLE) * 100.0::DOUBLE AS deviation_pct,
+       CASE WHEN abs((price_usd - 1.0::DOUBLE) * 100.0::DOUBLE) > 3 THEN 'Off-peg'
+            WHEN abs((price_usd - 1.0::DOUBLE) * 100.0::DOUBLE) > 1 THEN 'Drift' ELSE 'Healthy' END AS status
+FROM {{coin_analytics}} a WHERE tier_display = 'Tier S: Stablecoin'

@@ -1,0 +1,2 @@
+-- Stored tier, displayed tier and colour per analysed asset.
+SELECT coin_id, tier, tier_display, risk_color FROM {{coin_analytics}} a

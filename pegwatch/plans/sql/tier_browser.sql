@@ -1,0 +1,4 @@
+-- Every analysed asset with its tier size, market figures, turnover and flag labels.
+SELECT a.coin_id, a.tier_display, count(*) OVER (PARTITION BY a.tier_display)::BIGINT AS tier_size, a.market_cap_rank,
+       a.symbol, a.name, a.price_usd, a.price_change_pct_24h, a.market_cap, a.volume_24h, a.turnover_ratio, f.flags
+FROM {{coin_analytics}} a JOIN {{flag_labels}} f USING (coin_id)

@@ -1,0 +1,3 @@
+-- The ten best market-cap ranks, nulls last, ties by id.
+SELECT coin_id, market_cap_rank, symbol, name, market_cap, market_cap / 1e9 AS mcap_b, tier_display
+FROM {{coin_analytics}} a ORDER BY market_cap_rank ASC NULLS LAST, coin_id LIMIT 10

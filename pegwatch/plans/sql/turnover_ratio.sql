@@ -1,0 +1,2 @@
+-- Volume over a positive cap per analysed asset.
+SELECT coin_id, turnover_ratio FROM {{coin_analytics}} a
