@@ -143,8 +143,12 @@ class MarketStore:
     def _read_path(self, table: str, path: str) -> DataFrame:
         return self.spark.read.schema(self.schemas[table]).parquet(path)
 
-    def read(self, table: str) -> DataFrame:
-        """Current state of ``table``; an empty frame when nothing was written."""
+    def read(self, table: str, date_range: tuple | None = None) -> DataFrame:
+        """Current state of ``table``; an empty frame when nothing was written.
+
+        ``date_range`` (first and last ``snapshot_date``) prunes the date
+        folders of the appended price history.
+        """
         schema = self.schemas[table]
         if table in APPENDED:
             parts = [self._read_path(table, r.path) for r in self._entries(table, "base")]
@@ -153,6 +157,8 @@ class MarketStore:
                     appended = self.spark.read.schema(
                         T.StructType(schema.fields + [T.StructField("snapshot_date", T.DateType())])
                     ).parquet(self.table_dir(table))
+                    if date_range is not None:
+                        appended = appended.filter(F.col("snapshot_date").between(*date_range))
                     parts.append(appended.select(*schema.fieldNames()))
                 else:
                     parts.append(self._read_path(table, self.table_dir(table)))
@@ -187,7 +193,7 @@ class MarketStore:
         The bounds prune ``snapshot_date`` folders of the appended history and
         Parquet row groups of a base table.
         """
-        snaps = self.read("price_snapshots")
+        snaps = self.read("price_snapshots", (start.date(), end.date()))
         return snaps.filter(F.col("snapshot_timestamp").between(start, end))
 
     # writes ------------------------------------------------------------------
