@@ -1,0 +1,6 @@
+-- Ids the refresh added, and ids whose tier, source or notes it changed.
+SELECT n.coin_id, CASE WHEN o.coin_id IS NULL THEN 'added' ELSE 'changed' END AS change, o.tier AS old_tier,
+       n.tier AS new_tier
+FROM {{reliability_migration}} n LEFT JOIN coin_classifications o ON o.coin_id = n.coin_id
+WHERE o.coin_id IS NULL OR o.tier IS DISTINCT FROM n.tier OR o.classification_source IS DISTINCT FROM n.classification_source
+   OR o.notes IS DISTINCT FROM n.notes

@@ -1,0 +1,4 @@
+-- Registry ids seeded, stablecoins detected and classified rows after the refresh.
+SELECT (SELECT count(DISTINCT coin_id) FROM commodity_registry)::BIGINT AS registry_seeded,
+       (SELECT count(*) FROM {{detect_stablecoins}} d)::BIGINT AS stablecoins_detected,
+       (SELECT count(*) FROM {{reliability_migration}} m)::BIGINT AS total_classified

@@ -1,0 +1,9 @@
+-- The stored classifications with detected stablecoins upserted as Tier S unless they are Tier 1.
+SELECT coalesce(c.coin_id, n.coin_id) AS coin_id,
+       CASE WHEN n.coin_id IS NOT NULL AND c.tier IS DISTINCT FROM 'TIER_1_CFTC' THEN 'TIER_S_STABLECOIN' ELSE c.tier END AS tier,
+       CASE WHEN n.coin_id IS NOT NULL AND c.tier IS DISTINCT FROM 'TIER_1_CFTC' THEN 'Auto-detected: price stability over 24h'
+            ELSE c.classification_source END AS classification_source,
+       CASE WHEN n.coin_id IS NOT NULL AND c.tier IS DISTINCT FROM 'TIER_1_CFTC' THEN TIMESTAMPTZ '2026-05-01 00:00:00+00'
+            ELSE c.classified_at END AS classified_at,
+       CASE WHEN n.coin_id IS NOT NULL AND c.tier IS DISTINCT FROM 'TIER_1_CFTC' THEN n.notes ELSE c.notes END AS notes
+FROM coin_classifications c FULL OUTER JOIN {{stablecoin_notes}} n ON c.coin_id = n.coin_id

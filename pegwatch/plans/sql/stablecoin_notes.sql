@@ -1,0 +1,3 @@
+-- Evidence text of each detected stablecoin.
+SELECT coin_id, printf('Avg $%.4f, range [%.4f, %.4f], %d snapshots', avg_p, min_p, max_p, n_snapshots) AS notes
+FROM {{detect_stablecoins}} d
