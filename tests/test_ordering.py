@@ -38,3 +38,13 @@ def test_report_orders(spark):
     assert history == sorted(history, key=lambda r: (r.coin_id, r.snapshot_timestamp))
     counts = views.tier_counts(spark, root).collect()
     assert [r.tier_display for r in counts] == sorted(r.tier_display for r in counts)
+
+
+def test_approximate_profile_is_within_five_percent(spark):
+    root = data_dir("sf0.1")
+    approx = audits.approx_dataset_profile(spark, root).first()
+    exact = audits.dataset_profile(spark, root).first()
+    assert approx.coin_count == exact.coin_count and approx.snapshot_count == exact.snapshot_count
+    assert abs(approx.distinct_hours_approx - exact.distinct_hours) <= 0.05 * exact.distinct_hours
+    assets = views.asset_history_stats(spark, root).count()
+    assert abs(approx.distinct_assets_approx - assets) <= 0.05 * assets
