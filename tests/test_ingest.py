@@ -122,3 +122,39 @@ def test_streaming_classification_equals_refresh_after_every_page(spark):
         stepwise.write_version("coin_classifications", refreshed)
     assert_same_rows(folded.read("coin_classifications").collect(),
                      stepwise.read("coin_classifications").collect(), "fold vs per-page refresh")
+
+
+def land_as_json(spark, root):
+    """Write every page of ``root`` as a landed response file, as the fetcher lays them out."""
+    folder = tempfile.mkdtemp(prefix="pegwatch-json-", dir="/tmp")
+    import os
+
+    for row in pages_of(spark, root).orderBy("landed_at", "page_id").collect():
+        target = os.path.join(folder, row.landing_path)
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "w", encoding="utf-8") as handle:
+            handle.write(row.body)
+    return os.path.join(folder, "landing", "markets")
+
+
+def test_landed_json_files_ingest_like_the_page_table(spark):
+    from pegwatch.sources.landing import read_landed_files
+
+    root = data_dir("sf0.001")
+    landing = land_as_json(spark, root)
+    files = read_landed_files(spark, landing)
+    table = pages_of(spark, root)
+    assert_same_rows(files.select("landing_path", "fetched_at", "page_no", "body").collect(),
+                     table.select("landing_path", "fetched_at", "page_no", "body").collect(), "landed files")
+    from_files, from_table = new_store(spark, root), new_store(spark, root)
+    I.ingest_pages(from_files, files)
+    I.ingest_pages(from_table, table)
+    assert_same_rows(from_files.read("price_snapshots").collect(), from_table.read("price_snapshots").collect(), "history")
+    assert_same_rows(from_files.read("coins").collect(), from_table.read("coins").collect(), "coins")
+    streamed = new_store(spark, root)
+    run_stream_ingest(spark, landing, streamed, f"{streamed.root}/_ckpt", landing_format="json")
+    # Landing order may pick another record of a key than fetch order, but never another set of keys.
+    keys = ["coin_id", "snapshot_timestamp"]
+    assert_same_rows(streamed.read("price_snapshots").select(*keys).collect(),
+                     from_table.read("price_snapshots").select(*keys).collect(), "streamed keys")
+    assert_same_rows(streamed.read("coins").collect(), from_table.read("coins").collect(), "streamed coins")
