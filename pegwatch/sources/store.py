@@ -201,21 +201,27 @@ class MarketStore:
         """Write ``df`` as the next version of a replaced table and commit it."""
         version = self.latest_version(table) + 1
         path = f"{self.table_dir(table)}/v{version:06d}"
-        df.select(*self.schemas[table].fieldNames()).write.mode("errorifexists").parquet(path)
+        # REBALANCE lets adaptive execution merge small output partitions and split skewed ones.
+        df.select(*self.schemas[table].fieldNames()).hint("rebalance").write.mode("errorifexists").parquet(path)
         self._commit(table, "version", version, path)
         return version
 
     def append(self, table: str, df: DataFrame, observation=None) -> None:
         """Append ``df`` to a growing table; ``observation`` collects metrics of the write."""
         columns = self.schemas[table].fieldNames()
-        source = df.observe(*observation) if observation is not None else df
-        writer_df = source.select(*columns)
         partition = APPENDED[table]
         if partition == "snapshot_date":
-            writer_df = with_snapshot_date(writer_df)
-            writer = writer_df.write.mode("append").partitionBy("snapshot_date")
+            # One file per date for a typical hourly batch; a crowded date is split by adaptive execution.
+            columns = columns + ["snapshot_date"]
+            balanced = with_snapshot_date(df).hint("rebalance", "snapshot_date")
         else:
-            writer = writer_df.write.mode("append")
+            # Ledger and quarantine appends are small; they keep the input partitioning.
+            balanced = df
+        # Metrics are observed above the rebalance, so they are reported even for an empty append.
+        observed = balanced.observe(*observation) if observation is not None else balanced
+        writer = observed.select(*columns).write.mode("append")
+        if partition:
+            writer = writer.partitionBy(partition)
         writer.parquet(self.table_dir(table))
         if not self._entries(table, "append"):
             self._commit(table, "append", 0, self.table_dir(table))
