@@ -65,6 +65,19 @@ def batch_outcomes(pages: DataFrame) -> DataFrame:
     )
 
 
+def history_near(snapshots: DataFrame, pages: DataFrame) -> DataFrame:
+    """Stored rows of the hours ``pages`` can write: from the first fetch hour to the last fetch.
+
+    The two bounds are one tiny aggregate over page metadata; as literals they
+    prune Parquet row groups (and ``snapshot_date`` folders) of the history.
+    """
+    bounds = pages.agg(F.min("fetched_at").alias("lo"), F.max("fetched_at").alias("hi")).first()
+    if bounds.lo is None:
+        return snapshots.limit(0)
+    lo = bounds.lo.replace(minute=0, second=0, microsecond=0)
+    return snapshots.filter(F.col("snapshot_timestamp").between(lo, bounds.hi))
+
+
 def batch_record_counts(stored_snapshots: DataFrame, pages: DataFrame) -> DataFrame:
     """Per batch: records received, kept and dropped, assets touched and snapshots inserted."""
     records = feed_records(pages)
@@ -75,7 +88,8 @@ def batch_record_counts(stored_snapshots: DataFrame, pages: DataFrame) -> DataFr
         F.count_if(F.col("reason").isNotNull()).alias("rows_dropped"),
         F.count_distinct(F.when(F.col("reason").isNull(), F.col("id"))).alias("assets_touched"),
     )
-    inserted = M.new_snapshots(stored_snapshots, K.project_snapshots(valid.drop("reason")), keep_origin=True)
+    existing = history_near(stored_snapshots, pages)
+    inserted = M.new_snapshots(existing, K.project_snapshots(valid.drop("reason")), keep_origin=True)
     per_batch = inserted.groupBy("fetched_at").agg(F.count(F.lit(1)).alias("snapshots_inserted"))
     batches = pages.select("fetched_at").distinct()
     out = batches.join(received, "fetched_at", "left").join(per_batch, "fetched_at", "left")
@@ -239,13 +253,13 @@ def upsert_assets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def append_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    snaps = read_tables(spark, root, "price_snapshots")["price_snapshots"]
-    return M.new_snapshots(snaps, incoming_snapshots(_pages(spark, root)))
+    snaps, pages = read_tables(spark, root, "price_snapshots")["price_snapshots"], _pages(spark, root)
+    return M.new_snapshots(history_near(snaps, pages), incoming_snapshots(pages))
 
 
 def dropped_duplicate_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    snaps = read_tables(spark, root, "price_snapshots")["price_snapshots"]
-    return M.dropped_snapshots(snaps, incoming_snapshots(_pages(spark, root)))
+    snaps, pages = read_tables(spark, root, "price_snapshots")["price_snapshots"], _pages(spark, root)
+    return M.dropped_snapshots(history_near(snaps, pages), incoming_snapshots(pages))
 
 
 def asset_renames(spark: SparkSession, root: str) -> DataFrame:

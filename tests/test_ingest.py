@@ -158,3 +158,36 @@ def test_landed_json_files_ingest_like_the_page_table(spark):
     assert_same_rows(streamed.read("price_snapshots").select(*keys).collect(),
                      from_table.read("price_snapshots").select(*keys).collect(), "streamed keys")
     assert_same_rows(streamed.read("coins").collect(), from_table.read("coins").collect(), "streamed coins")
+
+
+def test_failed_write_is_logged_stops_the_stream_and_replays(spark):
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
+    root = data_dir("sf0.001")
+    landing, _ = write_landing(spark, root, 2)
+    store = new_store(spark, root)
+    checkpoint = f"{store.root}/_ckpt"
+    real_append = MarketStore.append
+    calls = {"n": 0}
+
+    def failing_append(self, table, df, observation=None):
+        if table == "price_snapshots" and calls["n"] == 0:
+            calls["n"] += 1
+            raise OSError("injected write failure")  # made up for the test
+        return real_append(self, table, df, observation)
+
+    MarketStore.append = failing_append
+    try:
+        with pytest.raises(StreamingQueryException):
+            run_stream_ingest(spark, landing, store, checkpoint)
+    finally:
+        MarketStore.append = real_append
+    store.refresh()
+    runs = store.read("pipeline_runs").filter(F.col("status") == rules.RUN_FAILED).collect()
+    assert any(r.error_message and r.error_message.startswith("OSError: injected") for r in runs)
+    run_stream_ingest(spark, landing, store, checkpoint)
+    clean = new_store(spark, root)
+    run_stream_ingest(spark, landing, clean, f"{clean.root}/_ckpt")
+    assert_same_rows(store.read("price_snapshots").collect(), clean.read("price_snapshots").collect(), "replayed")
+    assert_same_rows(store.read("coins").collect(), clean.read("coins").collect(), "replayed coins")
