@@ -232,11 +232,18 @@ def parse_market_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def page_validation(spark: SparkSession, root: str) -> DataFrame:
-    return P.page_status(_pages(spark, root))
+    """Status of every landed page; pages that are not ok are quarantined with their status."""
+    pages = _pages(spark, root)
+    store = MarketStore(spark, work_dir(spark, "page-validation"))
+    store.append("quarantined_pages", P.validate_pages(pages).filter(F.col("status") != rules.PAGE_OK))
+    return P.page_status(pages)
 
 
 def rejected_feed_records(spark: SparkSession, root: str) -> DataFrame:
-    return K.rejected_records(P.parse_pages(_pages(spark, root)))
+    """Rejected feed records, written to the quarantine table and read back from it."""
+    store = MarketStore(spark, work_dir(spark, "rejected-records"))
+    store.append("rejected_records", K.rejected_records(P.parse_pages(_pages(spark, root))))
+    return store.read("rejected_records")
 
 
 def clean_feed_records(spark: SparkSession, root: str) -> DataFrame:
@@ -248,13 +255,25 @@ def feed_asset_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_assets(spark: SparkSession, root: str) -> DataFrame:
-    coins = read_tables(spark, root, "coins")["coins"]
-    return M.upsert_assets(coins, incoming_assets(_pages(spark, root)))
+    """Merge the feed into the dimension, written as a new version of a store over ``root``."""
+    store = store_for(spark, root, "upsert-assets")
+    store.write_version("coins", M.upsert_assets(store.read("coins"), incoming_assets(_pages(spark, root))))
+    return store.read("coins")
 
 
 def append_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    snaps, pages = read_tables(spark, root, "price_snapshots")["price_snapshots"], _pages(spark, root)
-    return M.new_snapshots(history_near(snaps, pages), incoming_snapshots(pages))
+    """Append the new first writes to a store over ``root``; return exactly the rows inserted.
+
+    The insert count is observed on the write and logged; it equals the
+    number of rows returned.
+    """
+    store = store_for(spark, root, "append-snapshots")
+    pages = _pages(spark, root)
+    fresh = M.new_snapshots(history_near(store.read("price_snapshots"), pages), incoming_snapshots(pages))
+    observation = Observation("appended")
+    store.append("price_snapshots", fresh, (observation, F.count(F.lit(1)).alias("n")))
+    log.info("appended %d snapshots to %s", int(observation.get.get("n", 0) or 0), store.root)
+    return store.read_appended("price_snapshots")
 
 
 def dropped_duplicate_snapshots(spark: SparkSession, root: str) -> DataFrame:

@@ -177,6 +177,16 @@ class MarketStore:
             return self._read_path(table, bases[-1].path)
         return self.spark.createDataFrame([], schema)
 
+    def read_appended(self, table: str) -> DataFrame:
+        """Only the rows appended through this store, without the attached base."""
+        schema = self.schemas[table]
+        if not self._entries(table, "append"):
+            return self.spark.createDataFrame([], schema)
+        if APPENDED[table] == "snapshot_date":
+            full = T.StructType(schema.fields + [T.StructField("snapshot_date", T.DateType())])
+            return self.spark.read.schema(full).parquet(self.table_dir(table)).select(*schema.fieldNames())
+        return self._read_path(table, self.table_dir(table))
+
     def read_version(self, table: str, version: int) -> DataFrame:
         """A committed version of a replaced table; version 0 is its base, or empty."""
         if version > 0:
@@ -201,8 +211,7 @@ class MarketStore:
         """Write ``df`` as the next version of a replaced table and commit it."""
         version = self.latest_version(table) + 1
         path = f"{self.table_dir(table)}/v{version:06d}"
-        # REBALANCE lets adaptive execution merge small output partitions and split skewed ones.
-        df.select(*self.schemas[table].fieldNames()).hint("rebalance").write.mode("errorifexists").parquet(path)
+        df.select(*self.schemas[table].fieldNames()).write.mode("errorifexists").parquet(path)
         self._commit(table, "version", version, path)
         return version
 
