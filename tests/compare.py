@@ -42,6 +42,6 @@ def assert_same_rows(spark_rows, other_rows, context: str = "") -> None:
     """Same multiset of rows; doubles equal up to a relative 1e-9."""
     a = sorted((tuple(_norm(v) for v in r) for r in spark_rows), key=_key)
     b = sorted((tuple(_norm(v) for v in r) for r in other_rows), key=_key)
-    assert len(a) == len(b), f"{context}: {len(a)} rows from Spark, {len(b)} from the reference; e.g. {a[:3]} / {b[:3]}"
+    assert len(a) == len(b), f"{context}: {len(a)} rows from Spark, {len(b)} expected; e.g. {a[:3]} / {b[:3]}"
     for x, y in zip(a, b):
         assert len(x) == len(y) and all(_same(p, q) for p, q in zip(x, y)), f"{context}: {x} != {y}"
