@@ -12,6 +12,7 @@ import logging
 import time
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -158,10 +159,13 @@ def ingest_pages(store: MarketStore, pages: DataFrame) -> IngestResult:
     outcomes = batch_outcomes(pages).orderBy("fetched_at").collect()
     batch_times = [r.fetched_at for r in outcomes]
     inserted: dict = {t: 0 for t in batch_times}
+    records = None
     try:
         if any(r.ok_pages < r.empty_pages + r.invalid_pages + r.ok_pages for r in outcomes):
             store.append("quarantined_pages", P.validate_pages(pages).filter(F.col("status") != rules.PAGE_OK))
-        records = feed_records(pages)
+        # Parsed once and kept for its three consumers; a lost partition is
+        # re-parsed from the immutable pages, giving the same records.
+        records = feed_records(pages).persist(StorageLevel.MEMORY_AND_DISK)
         store.append("rejected_records", records.filter(F.col("reason").isNotNull()))
         if any(r.ok_pages > 0 for r in outcomes):
             valid = records.filter(F.col("reason").isNull()).drop("reason")
@@ -169,6 +173,8 @@ def ingest_pages(store: MarketStore, pages: DataFrame) -> IngestResult:
         error = None
     except Exception as exc:
         error = exc
+    if records is not None:
+        records.unpersist()
     duration = round(max(time.monotonic() - started, 0.0), 2)
     rows = []
     for r in outcomes:
