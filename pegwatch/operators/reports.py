@@ -199,6 +199,31 @@ def peg_status_history(snapshots: DataFrame, classes: DataFrame) -> DataFrame:
                        X.peg_status().alias("status"))
 
 
+def peg_break_spans(snapshots: DataFrame, classes: DataFrame) -> DataFrame:
+    """Each run of consecutive Off-peg snapshots of a current Tier S asset.
+
+    Islands of consecutive rows: the difference between an asset's row
+    number over all its snapshots and its row number over its Off-peg
+    snapshots is constant within a run. Both windows are partitioned by
+    asset, so the work spreads over assets and each partition holds at most
+    one row per hour of one asset.
+    """
+    from pyspark.sql import Window
+
+    history = peg_status_history(snapshots, classes)
+    by_asset = Window.partitionBy("coin_id").orderBy("snapshot_timestamp")
+    numbered = history.withColumn("n_all", F.row_number().over(by_asset))
+    off = numbered.filter(F.col("status") == rules.OFF_PEG)
+    off_order = Window.partitionBy("coin_id").orderBy("snapshot_timestamp")
+    islands = off.withColumn("island", F.col("n_all") - F.row_number().over(off_order))
+    return islands.groupBy("coin_id", "island").agg(
+        F.min("snapshot_timestamp").alias("break_start"),
+        F.max("snapshot_timestamp").alias("break_end"),
+        F.count(F.lit(1)).alias("snapshots"),
+        F.max(F.abs("deviation_pct")).alias("worst_deviation_pct"),
+    ).drop("island")
+
+
 def turnover_alert_history(snapshots: DataFrame, low: float = rules.HIGH_TURNOVER_MULTIPLE,
                            high: float = rules.EXTREME_TURNOVER_MULTIPLE) -> DataFrame:
     """Every stored hour in which an asset traded more than ``low`` times its cap."""

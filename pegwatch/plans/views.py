@@ -142,5 +142,11 @@ def peg_status_history(spark: SparkSession, root: str) -> DataFrame:
     return R.peg_status_history(t["price_snapshots"], t["coin_classifications"])
 
 
+def peg_break_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of consecutive Off-peg snapshots of every current stablecoin: when, how long, how deep."""
+    t = read_tables(spark, root, "price_snapshots", "coin_classifications")
+    return R.peg_break_spans(t["price_snapshots"], t["coin_classifications"])
+
+
 def turnover_alert_history(spark: SparkSession, root: str) -> DataFrame:
     return R.turnover_alert_history(read_tables(spark, root, "price_snapshots")["price_snapshots"])

@@ -48,3 +48,20 @@ def test_approximate_profile_is_within_five_percent(spark):
     assert abs(approx.distinct_hours_approx - exact.distinct_hours) <= 0.05 * exact.distinct_hours
     assets = views.asset_history_stats(spark, root).count()
     assert abs(approx.distinct_assets_approx - assets) <= 0.05 * assets
+
+
+def test_peg_break_spans_match_a_scan_of_each_history(spark):
+    import itertools
+
+    root = data_dir("odd")
+    spans = {(r.coin_id, r.break_start): (r.break_end, r.snapshots, r.worst_deviation_pct)
+             for r in views.peg_break_spans(spark, root).collect()}
+    expected = {}
+    rows = views.peg_status_history(spark, root).orderBy("coin_id", "snapshot_timestamp").collect()
+    for coin, group in itertools.groupby(rows, key=lambda r: r.coin_id):
+        for off, run in itertools.groupby(group, key=lambda r: r.status == rules.OFF_PEG):
+            run = list(run)
+            if off:
+                expected[(coin, run[0].snapshot_timestamp)] = (
+                    run[-1].snapshot_timestamp, len(run), max(abs(r.deviation_pct) for r in run))
+    assert spans == expected and spans
