@@ -224,6 +224,32 @@ def peg_break_spans(snapshots: DataFrame, classes: DataFrame) -> DataFrame:
     ).drop("island")
 
 
+def price_jumps(snapshots: DataFrame, ratio: float = rules.PRICE_JUMP_RATIO) -> DataFrame:
+    """Consecutive snapshots of an asset whose price moved by more than ``ratio`` (relative).
+
+    A screen for bad ticks: a price that halves or jumps by half within one
+    step, or falls to zero. ``lag`` over each asset's own history keeps the
+    window partitioned by asset. A step from a zero price has no relative
+    change and is reported when the new price is not zero.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("coin_id").orderBy("snapshot_timestamp")
+    stepped = snapshots.select(
+        "coin_id", "snapshot_timestamp", "price_usd",
+        F.lag("snapshot_timestamp").over(w).alias("previous_timestamp"),
+        F.lag("price_usd").over(w).alias("previous_price"),
+    ).filter(F.col("previous_price").isNotNull())
+    change = F.when(F.col("previous_price") != 0,
+                    (F.col("price_usd") - F.col("previous_price")) / F.abs(F.col("previous_price")) * 100.0)
+    jumped = stepped.withColumn("change_pct", change).filter(
+        (F.abs(F.col("change_pct")) > ratio * 100.0)
+        | ((F.col("previous_price") == 0) & (F.col("price_usd") != 0))
+    )
+    return jumped.select("coin_id", "snapshot_timestamp", "previous_timestamp", "previous_price", "price_usd",
+                         "change_pct")
+
+
 def turnover_alert_history(snapshots: DataFrame, low: float = rules.HIGH_TURNOVER_MULTIPLE,
                            high: float = rules.EXTREME_TURNOVER_MULTIPLE) -> DataFrame:
     """Every stored hour in which an asset traded more than ``low`` times its cap."""

@@ -148,5 +148,10 @@ def peg_break_spans(spark: SparkSession, root: str) -> DataFrame:
     return R.peg_break_spans(t["price_snapshots"], t["coin_classifications"])
 
 
+def price_jump_alerts(spark: SparkSession, root: str, ratio: float = rules.PRICE_JUMP_RATIO) -> DataFrame:
+    """Steps between consecutive snapshots where an asset's price moved by more than half."""
+    return R.price_jumps(read_tables(spark, root, "price_snapshots")["price_snapshots"], ratio)
+
+
 def turnover_alert_history(spark: SparkSession, root: str) -> DataFrame:
     return R.turnover_alert_history(read_tables(spark, root, "price_snapshots")["price_snapshots"])

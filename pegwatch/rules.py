@@ -71,6 +71,9 @@ HEALTHY, DRIFT, OFF_PEG = "Healthy", "Drift", "Off-peg"
 # Price band of the audit's peg-candidate screen (inclusive).
 PEG_CANDIDATE_BAND = (0.95, 1.05)
 
+# Relative change between consecutive snapshots of an asset that is reported as a price jump.
+PRICE_JUMP_RATIO = 0.5
+
 # History window of the price drill-down.
 HISTORY_DAYS = 7
 

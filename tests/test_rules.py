@@ -207,3 +207,11 @@ def test_late_pages_match_brute_force(spark):
         if n:
             want[i] = (n, int((l - f).total_seconds()))
     assert got == want
+
+
+def test_price_jumps(spark):
+    # prices oldest first: +50% exactly is not a jump, +51% is, a fall to 0 is, leaving 0 is
+    rows = [("j", 6, 1.0, 1.0, 1.0, 1), ("j", 5, 1.5, 1.0, 1.0, 1), ("j", 4, 2.265, 1.0, 1.0, 1),
+            ("j", 3, 0.0, 1.0, 1.0, 1), ("j", 2, 0.0, 1.0, 1.0, 1), ("j", 1, 1.0, 1.0, 1.0, 1)]
+    got = [(r.price_usd, r.previous_price) for r in R.price_jumps(snaps_df(spark, rows)).orderBy("snapshot_timestamp").collect()]
+    assert got == [(2.265, 1.5), (0.0, 2.265), (1.0, 0.0)]
