@@ -47,12 +47,20 @@ class HourlySummaryHook:
             return
         if result.valid is None:
             return
-        hours = result.valid.select(F.date_trunc("hour", "fetched_at").alias("snapshot_timestamp"))
+        hours = result.valid.select(F.date_trunc("hour", "fetched_at").alias("snapshot_timestamp")).distinct()
+        bounds = hours.agg(F.min("snapshot_timestamp").alias("lo"), F.max("snapshot_timestamp").alias("hi")).first()
+        # Only the date folders of the hours this micro-batch can write are read.
+        near = store.read_snapshots_between(bounds.lo, bounds.hi)
         previous = store.read_version("coins", store.latest_version("coins") - 1)
         moved = M.asset_changes(previous, coins).filter(
             F.col("old_symbol").eqNullSafe(F.lit(self.symbol)) != F.col("new_symbol").eqNullSafe(F.lit(self.symbol))
         ).select("coin_id")
-        hours = hours.unionByName(snaps.join(moved, "coin_id", "left_semi").select("snapshot_timestamp")).distinct()
-        fresh = R.hourly_market_summary(snaps.join(hours, "snapshot_timestamp", "left_semi"), coins, self.symbol)
+        refresh = near.join(hours, "snapshot_timestamp", "left_semi")
+        if moved.limit(1).count() > 0:
+            # A ticker moved to or from the reported one: every hour of those assets changes (rare).
+            moved_hours = snaps.join(moved, "coin_id", "left_semi").select("snapshot_timestamp").distinct()
+            hours = hours.unionByName(moved_hours).distinct()
+            refresh = snaps.join(hours, "snapshot_timestamp", "left_semi")
+        fresh = R.hourly_market_summary(refresh, coins, self.symbol)
         kept = store.read(SUMMARY_TABLE).join(hours, "snapshot_timestamp", "left_anti")
         store.write_version(SUMMARY_TABLE, kept.unionByName(fresh))
