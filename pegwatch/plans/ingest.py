@@ -28,6 +28,8 @@ from pegwatch.sources.tables import read_tables, table_path
 log = logging.getLogger(__name__)
 
 LEDGER_COLUMNS = ["fetched_at", "status", "rows_inserted", "duration_seconds", "error_message"]
+# Up to this many batches per run, inserted rows per batch are observed on the append itself.
+OBSERVED_BATCHES = 200
 LEDGER_SCHEMA = T.StructType([T.StructField("fetched_at", T.TimestampType()), *schemas.RUNS.fields])
 
 
@@ -134,11 +136,17 @@ def merge_batch(store: MarketStore, valid: DataFrame, batch_times: list) -> dict
     hi = max(batch_times)
     existing = store.read_snapshots_between(lo, hi)
     inserted = M.new_snapshots(existing, incoming, keep_origin=True)
-    metrics = [F.count_if(F.col("fetched_at") == F.lit(t)).alias(f"b{i}") for i, t in enumerate(batch_times)]
-    observation = Observation("inserted")
-    store.append("price_snapshots", inserted, (observation, *metrics))
-    values = observation.get
-    return {t: int(values.get(f"b{i}", 0) or 0) for i, t in enumerate(batch_times)}
+    if len(batch_times) <= OBSERVED_BATCHES:
+        metrics = [F.count_if(F.col("fetched_at") == F.lit(t)).alias(f"b{i}") for i, t in enumerate(batch_times)]
+        observation = Observation("inserted")
+        store.append("price_snapshots", inserted, (observation, *metrics))
+        values = observation.get
+        return {t: int(values.get(f"b{i}", 0) or 0) for i, t in enumerate(batch_times)}
+    # A large backfill: count per batch afterwards. ``existing`` keeps the file
+    # listing it was read with, so the recount sees the history before the append.
+    store.append("price_snapshots", inserted)
+    counts = {r.fetched_at: r.n for r in inserted.groupBy("fetched_at").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return {t: int(counts.get(t, 0)) for t in batch_times}
 
 
 def ingest_pages(store: MarketStore, pages: DataFrame) -> IngestResult:

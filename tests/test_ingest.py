@@ -191,3 +191,11 @@ def test_failed_write_is_logged_stops_the_stream_and_replays(spark):
     run_stream_ingest(spark, landing, clean, f"{clean.root}/_ckpt")
     assert_same_rows(store.read("price_snapshots").collect(), clean.read("price_snapshots").collect(), "replayed")
     assert_same_rows(store.read("coins").collect(), clean.read("coins").collect(), "replayed coins")
+
+
+def test_backfill_counts_match_observed_counts(spark, monkeypatch):
+    root = data_dir("sf0.001")
+    observed = I.ingest_pages(new_store(spark, root), pages_of(spark, root)).inserted
+    monkeypatch.setattr(I, "OBSERVED_BATCHES", 0)
+    recounted = I.ingest_pages(new_store(spark, root), pages_of(spark, root)).inserted
+    assert observed == recounted and sum(observed.values()) > 0
