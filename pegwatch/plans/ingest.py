@@ -233,11 +233,13 @@ def ordered_batch_ingest(spark: SparkSession, root: str) -> DataFrame:
     """
     store = store_for(spark, root, "ordered-ingest")
     pages = _pages(spark, root)
-    records = feed_records(pages)
-    valid = records.filter(F.col("reason").isNull()).drop("reason")
+    # Valid records are parsed once and kept for the whole fold; a lost partition
+    # is re-parsed from the immutable pages.
+    valid = feed_records(pages).filter(F.col("reason").isNull()).drop("reason").persist(StorageLevel.MEMORY_AND_DISK)
     times = [r.fetched_at for r in valid.select("fetched_at").distinct().orderBy("fetched_at").collect()]
     for fetched_at in times:
         merge_batch(store, valid.filter(F.col("fetched_at") == F.lit(fetched_at)), [fetched_at])
+    valid.unpersist()
     return store.read("coins")
 
 
