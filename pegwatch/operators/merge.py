@@ -37,24 +37,31 @@ def upsert_assets(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     when null, and its ``last_updated_at``; otherwise it is left unchanged, so
     replaying old pages changes nothing. ``first_seen_at`` of a stored id
     never changes.
+
+    Planned as a left join of the dimension with the per-id latest records
+    (small for an hourly batch, so adaptive execution broadcasts it and the
+    dimension is not shuffled) plus an anti-join that finds new ids, which
+    shuffles at most the id column of the dimension.
     """
     latest = latest_asset_records(incoming)
-    old = existing.select(*[F.col(c).alias("old_" + c) for c in schemas.COINS.fieldNames()])
-    joined = old.join(latest, old["old_coin_id"] == latest["coin_id"], "full_outer")
-    is_new = F.col("old_coin_id").isNull()
-    takes_update = is_new | (F.col("old_last_updated_at") < F.col("r.fetched_at"))
+    takes_update = F.col("r").isNotNull() & (F.col("last_updated_at") < F.col("r.fetched_at"))
 
     def pick(field: str) -> Column:
-        return F.when(takes_update, F.col("r." + field)).otherwise(F.col("old_" + field)).alias(field)
+        return F.when(takes_update, F.col("r." + field)).otherwise(F.col(field)).alias(field)
 
-    return joined.select(
-        F.coalesce(F.col("old_coin_id"), F.col("coin_id")).alias("coin_id"),
+    known = existing.join(latest, "coin_id", "left").select(
+        "coin_id",
         *[pick(f) for f in ASSET_FIELDS],
-        F.when(is_new, F.col("first_fetched")).otherwise(F.col("old_first_seen_at")).alias("first_seen_at"),
-        F.when(takes_update, F.col("r.fetched_at"))
-        .otherwise(F.col("old_last_updated_at"))
-        .alias("last_updated_at"),
+        "first_seen_at",
+        F.when(takes_update, F.col("r.fetched_at")).otherwise(F.col("last_updated_at")).alias("last_updated_at"),
+    )
+    new = latest.join(existing.select("coin_id"), "coin_id", "left_anti").select(
+        "coin_id",
+        *[F.col("r." + f).alias(f) for f in ASSET_FIELDS],
+        F.col("first_fetched").alias("first_seen_at"),
+        F.col("r.fetched_at").alias("last_updated_at"),
     )
+    return known.unionByName(new)
 
 
 def asset_changes(existing: DataFrame, updated: DataFrame) -> DataFrame:
