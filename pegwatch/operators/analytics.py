@@ -119,11 +119,6 @@ def asset_analytics(coins: DataFrame, snapshots: DataFrame, classes: DataFrame,
     return with_flags(with_tiers(joined), as_of, scope).select(*ANALYTICS_COLUMNS)
 
 
-def stored_tier_of(analytics: DataFrame) -> Column:
-    """The stored tier of a view row (null when unclassified)."""
-    return F.when(F.col("tier") != rules.UNCLASSIFIED, F.col("tier"))
-
-
 def publish_analytics(analytics: DataFrame, name: str = DEFAULT_VIEW) -> DataFrame:
     """Register the analytics view under ``name`` for SQL users and return it."""
     analytics.createOrReplaceTempView(name)

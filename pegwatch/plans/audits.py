@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pegwatch import rules
 from pegwatch.operators import audit as U
 from pegwatch.operators.feed import late_pages
 from pegwatch.sources.tables import read_tables

@@ -8,7 +8,6 @@ of it that Catalyst plans as a whole.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pegwatch import rules
 from pegwatch.operators import analytics as A
