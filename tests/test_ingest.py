@@ -199,3 +199,22 @@ def test_backfill_counts_match_observed_counts(spark, monkeypatch):
     monkeypatch.setattr(I, "OBSERVED_BATCHES", 0)
     recounted = I.ingest_pages(new_store(spark, root), pages_of(spark, root)).inserted
     assert observed == recounted and sum(observed.values()) > 0
+
+
+def test_ledger_failure_never_fails_the_ingest(spark):
+    root = data_dir("sf0.001")
+    store = new_store(spark, root)
+    real_append = MarketStore.append
+
+    def no_ledger(self, table, df, observation=None):
+        if table == "pipeline_runs":
+            raise OSError("ledger unavailable")  # made up for the test
+        return real_append(self, table, df, observation)
+
+    MarketStore.append = no_ledger
+    try:
+        result = I.ingest_pages(store, pages_of(spark, root))
+    finally:
+        MarketStore.append = real_append
+    assert sum(result.inserted.values()) > 0
+    assert store.read_appended("price_snapshots").count() == sum(result.inserted.values())
