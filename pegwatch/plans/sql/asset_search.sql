@@ -1,0 +1,4 @@
+-- Analysed assets whose name or ticker matches 'usd|dollar|σig', ignoring case (Unicode folding).
+SELECT coin_id, symbol, name, tier_display FROM {{coin_analytics}} a
+WHERE coalesce(regexp_matches(name, '(?i)(usd|dollar|σig)'), false)
+   OR coalesce(regexp_matches(symbol, '(?i)(usd|dollar|σig)'), false)
