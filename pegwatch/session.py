@@ -32,6 +32,12 @@ def build_session(app_name: str = "pegwatch", master: str | None = None, **conf:
     return spark
 
 
+def require_utc(spark: SparkSession) -> None:
+    """Pin the session time zone to UTC: every hour, date and day boundary of pegwatch is UTC."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def as_of_literal(spark: SparkSession, as_of: str | dt.datetime | None = None) -> Column:
     """The reporting time as a timestamp literal.
 

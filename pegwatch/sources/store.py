@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pegwatch import schemas
+from pegwatch.session import require_utc
 from pegwatch.sources.tables import with_snapshot_date
 
 CATALOG = T.StructType(
@@ -77,6 +78,7 @@ class MarketStore:
     """Stored market tables below ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, extra_schemas: dict[str, T.StructType] | None = None):
+        require_utc(spark)
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = {**STORE_SCHEMAS, **(extra_schemas or {})}

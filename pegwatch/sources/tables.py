@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pegwatch import schemas
+from pegwatch.session import require_utc
 
 
 def table_path(root: str, name: str) -> str:
@@ -14,7 +15,8 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one stored table with its fixed schema (no inference)."""
+    """Read one stored table with its fixed schema (no inference), in a UTC session."""
+    require_utc(spark)
     return spark.read.schema(schemas.TABLES[name]).parquet(path)
 
 
