@@ -16,26 +16,32 @@ def _market(spark: SparkSession, root: str):
 
 
 def latest_market_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Rows at the newest snapshot hour of the whole history, with ticker and name."""
     return U.latest_market_batch(*_market(spark, root))
 
 
 def dataset_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Assets, snapshots, exact distinct hours, first and last snapshot time."""
     return U.dataset_profile(*_market(spark, root))
 
 
 def approx_dataset_profile(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+    """The profile with sketch-based distinct counts for very large histories."""
     return U.approx_dataset_profile(*_market(spark, root), rsd=rsd)
 
 
 def top_by_market_cap(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` largest rows of the newest batch by cap, with turnover."""
     return U.top_by_market_cap(latest_market_batch(spark, root), k)
 
 
 def peg_candidates(spark: SparkSession, root: str, limit: int | None = None) -> DataFrame:
+    """Newest-batch rows priced near one dollar: unlisted stablecoin candidates."""
     return U.peg_candidates(latest_market_batch(spark, root), limit=limit)
 
 
 def volume_exceeds_cap(spark: SparkSession, root: str, limit: int | None = None) -> DataFrame:
+    """Newest-batch rows trading more than their cap: a wash-trading screen."""
     return U.volume_exceeds_cap(latest_market_batch(spark, root), limit=limit)
 
 
@@ -90,31 +96,38 @@ def market_audit(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 
 def snapshot_gap_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Hours inside the history without any snapshot, with failed runs logged in them."""
     t = read_tables(spark, root, "price_snapshots", "pipeline_runs")
     return U.snapshot_gaps(t["price_snapshots"], t["pipeline_runs"])
 
 
 def assets_without_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Dimension rows with no price history."""
     return U.assets_without_snapshots(*_market(spark, root))
 
 
 def orphan_classifications(spark: SparkSession, root: str) -> DataFrame:
+    """Classification rows whose asset is not in the dimension."""
     t = read_tables(spark, root, "coin_classifications", "coins")
     return U.orphan_classifications(t["coin_classifications"], t["coins"])
 
 
 def late_page_report(spark: SparkSession, root: str) -> DataFrame:
+    """Pages overtaken by a page fetched later: backfills an ingest must accept."""
     return late_pages(read_tables(spark, root, "market_pages")["market_pages"])
 
 
 def ledger_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Hours where ledger inserts differ from the rows stored for the hour."""
     t = read_tables(spark, root, "pipeline_runs", "price_snapshots")
     return U.ledger_reconciliation(t["pipeline_runs"], t["price_snapshots"])
 
 
 def ingest_run_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Daily ledger health: attempts, outcomes, rows, durations and the last error."""
     return U.ingest_run_summary(read_tables(spark, root, "pipeline_runs")["pipeline_runs"])
 
 
 def shared_symbol_report(spark: SparkSession, root: str) -> DataFrame:
+    """Tickers held by two or more assets, with their sorted ids."""
     return U.shared_symbols(read_tables(spark, root, "coins")["coins"])

@@ -20,46 +20,55 @@ def _inputs(spark: SparkSession, root: str):
 
 
 def last_24_snapshots(spark: SparkSession, root: str, n: int = rules.DETECT_ROWS) -> DataFrame:
+    """Each asset's 24 newest snapshots, numbered newest first."""
     return C.last_n_snapshots(_inputs(spark, root)["price_snapshots"], n)
 
 
 def detect_stablecoins(spark: SparkSession, root: str) -> DataFrame:
+    """Assets whose 24 newest prices pass the stablecoin test."""
     return C.detect_stablecoins(_inputs(spark, root)["price_snapshots"])
 
 
 def stablecoin_notes(spark: SparkSession, root: str) -> DataFrame:
+    """Evidence text of each detected stablecoin."""
     return C.stablecoin_notes(detect_stablecoins(spark, root))
 
 
 def seed_commodity_tier(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The classification table with every registry id set to Tier 1."""
     t = _inputs(spark, root)
     return C.seed_registry(t["coin_classifications"], t["commodity_registry"], as_of_literal(spark, as_of))
 
 
 def merge_stablecoin_tier(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The classification table with detected stablecoins upserted, Tier 1 kept."""
     t = _inputs(spark, root)
     detected = C.detect_stablecoins(t["price_snapshots"])
     return C.upsert_stablecoins(t["coin_classifications"], detected, as_of_literal(spark, as_of))
 
 
 def refreshed_classifications(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Registry seeded, then detected stablecoins merged (not written)."""
     t = _inputs(spark, root)
     return C.refresh_classifications(t["price_snapshots"], t["coin_classifications"],
                                      t["commodity_registry"], as_of_literal(spark, as_of))
 
 
 def classification_counts(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Registry ids seeded, stablecoins detected and classified rows after a refresh."""
     t = _inputs(spark, root)
     detected = C.detect_stablecoins(t["price_snapshots"])
     return C.classification_counts(t["commodity_registry"], detected, refreshed_classifications(spark, root, as_of))
 
 
 def classification_changes(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Ids a refresh adds, and ids whose tier, source or notes it changes."""
     t = _inputs(spark, root)
     return C.classification_changes(t["coin_classifications"], refreshed_classifications(spark, root, as_of))
 
 
 def rolling_stablecoin_detection(spark: SparkSession, root: str) -> DataFrame:
+    """Assets the stablecoin test detects at the end of each day."""
     return C.rolling_detection(_inputs(spark, root)["price_snapshots"])
 
 

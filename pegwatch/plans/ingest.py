@@ -244,6 +244,7 @@ def ordered_batch_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_market_pages(spark: SparkSession, root: str) -> DataFrame:
+    """One row per asset object of every good landed page."""
     return P.parse_pages(_pages(spark, root))
 
 
@@ -263,10 +264,12 @@ def rejected_feed_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_feed_records(spark: SparkSession, root: str) -> DataFrame:
+    """Valid feed records as hourly snapshot rows."""
     return incoming_snapshots(_pages(spark, root))
 
 
 def feed_asset_records(spark: SparkSession, root: str) -> DataFrame:
+    """Valid feed records as asset rows with upper-cased tickers."""
     return incoming_assets(_pages(spark, root))
 
 
@@ -293,15 +296,18 @@ def append_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dropped_duplicate_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Valid records that first-write-wins does not insert, with the reason."""
     snaps, pages = read_tables(spark, root, "price_snapshots")["price_snapshots"], _pages(spark, root)
     return M.dropped_snapshots(history_near(snaps, pages), incoming_snapshots(pages))
 
 
 def asset_renames(spark: SparkSession, root: str) -> DataFrame:
+    """Stored assets whose ticker, name or image the feed would change."""
     coins = read_tables(spark, root, "coins")["coins"]
     return M.asset_changes(coins, M.upsert_assets(coins, incoming_assets(_pages(spark, root))))
 
 
 def batch_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch: records received, kept and dropped, assets touched and rows inserted."""
     snaps = read_tables(spark, root, "price_snapshots")["price_snapshots"]
     return batch_record_counts(snaps, _pages(spark, root))
