@@ -51,15 +51,23 @@ def parse_pages(pages: DataFrame, keep_landing: bool = False) -> DataFrame:
     body) give their records once; the body is compared by hash, so only
     parsed records, never bodies, are shuffled.
     """
-    ok = validate_pages(pages).filter(F.col("status") == rules.PAGE_OK)
-    exploded = ok.select(
-        "fetched_at",
-        "page_no",
-        "landed_at",
-        "page_id",
+    meta = ["fetched_at", "page_no", "landed_at", "page_id", "body_hash"]
+    ok = validate_pages(pages).filter(F.col("status") == rules.PAGE_OK).select(
+        "fetched_at", "page_no", "landed_at", "page_id",
         F.xxhash64("body").alias("body_hash"),
-        F.posexplode(F.from_json(trimmed_body(), schemas.FEED_PAGE)).alias("seq", "obj"),
-    ).filter(F.col("obj").isNotNull())
+        trimmed_body().alias("text"),
+    ).withColumn("typed", F.from_json("text", schemas.FEED_PAGE))
+    # Fast path: a page of objects parses in one pass.
+    fast = ok.filter(F.col("typed").isNotNull()).select(*meta, F.posexplode("typed").alias("seq", "obj"))
+    # A page that mixes objects with other values does not parse as a whole; its
+    # elements are split as raw JSON text and only the objects are parsed.
+    elements = ok.filter(F.col("typed").isNull()).select(
+        *meta, F.posexplode(F.from_json("text", "array<string>")).alias("seq", "element")
+    )
+    slow = elements.filter(F.ltrim(F.col("element")).startswith("{")).select(
+        *meta, "seq", F.from_json("element", schemas.FEED_OBJECT).alias("obj")
+    )
+    exploded = fast.unionByName(slow).filter(F.col("obj").isNotNull())
     records = exploded.select(
         "fetched_at", "page_no", "landed_at", "page_id", "body_hash", F.col("seq").cast("int").alias("seq"), "obj.*"
     )

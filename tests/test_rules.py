@@ -215,3 +215,11 @@ def test_price_jumps(spark):
             ("j", 3, 0.0, 1.0, 1.0, 1), ("j", 2, 0.0, 1.0, 1.0, 1), ("j", 1, 1.0, 1.0, 1.0, 1)]
     got = [(r.price_usd, r.previous_price) for r in R.price_jumps(snaps_df(spark, rows)).orderBy("snapshot_timestamp").collect()]
     assert got == [(2.265, 1.5), (0.0, 2.265), (1.0, 0.0)]
+
+
+def test_mixed_arrays_keep_their_objects(spark):
+    bodies = ['[1, {"id": "z", "current_price": 1, "market_cap": 2}]', '["x", null, {"id": "y"}, [1]]',
+              '[{"id": "v", "current_price": "0.5"}, true]']
+    rows = P.parse_pages(pages_df(spark, bodies)).orderBy("page_no", "seq").collect()
+    assert [(r.page_no, r.seq, r.id, r.current_price) for r in rows] == [
+        (1, 1, "z", 1.0), (2, 2, "y", None), (3, 0, "v", None)]
