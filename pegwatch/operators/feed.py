@@ -42,6 +42,11 @@ def page_status(pages: DataFrame) -> DataFrame:
     return validate_pages(pages).select("page_id", "fetched_at", "page_no", "status")
 
 
+def _text(value):
+    """A JSON string as text; any other JSON type, or null, gives null."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+
+
 def parse_pages(pages: DataFrame, keep_landing: bool = False) -> DataFrame:
     """One row per object of every ok page, with its 0-based array position ``seq``.
 
@@ -56,7 +61,7 @@ def parse_pages(pages: DataFrame, keep_landing: bool = False) -> DataFrame:
         "fetched_at", "page_no", "landed_at", "page_id",
         F.xxhash64("body").alias("body_hash"),
         trimmed_body().alias("text"),
-    ).withColumn("typed", F.from_json("text", schemas.FEED_PAGE))
+    ).withColumn("typed", F.from_json("text", schemas.FEED_PAGE_PARSED))
     # Fast path: a page of objects parses in one pass.
     fast = ok.filter(F.col("typed").isNotNull()).select(*meta, F.posexplode("typed").alias("seq", "obj"))
     # A page that mixes objects with other values does not parse as a whole; its
@@ -65,11 +70,15 @@ def parse_pages(pages: DataFrame, keep_landing: bool = False) -> DataFrame:
         *meta, F.posexplode(F.from_json("text", "array<string>")).alias("seq", "element")
     )
     slow = elements.filter(F.ltrim(F.col("element")).startswith("{")).select(
-        *meta, "seq", F.from_json("element", schemas.FEED_OBJECT).alias("obj")
+        *meta, "seq", F.from_json("element", schemas.FEED_OBJECT_PARSED).alias("obj")
     )
     exploded = fast.unionByName(slow).filter(F.col("obj").isNotNull())
+    fields = [
+        _text(F.col("obj." + f.name)).alias(f.name) if f.name in schemas.FEED_TEXT_FIELDS else F.col("obj." + f.name)
+        for f in schemas.FEED_OBJECT.fields
+    ]
     records = exploded.select(
-        "fetched_at", "page_no", "landed_at", "page_id", "body_hash", F.col("seq").cast("int").alias("seq"), "obj.*"
+        "fetched_at", "page_no", "landed_at", "page_id", "body_hash", F.col("seq").cast("int").alias("seq"), *fields
     )
     key = ["fetched_at", "page_no", "body_hash", "seq"]
     if not keep_landing:

@@ -33,6 +33,14 @@ FEED_OBJECT = T.StructType(
 )
 FEED_PAGE = T.ArrayType(FEED_OBJECT)
 
+# Text fields of the feed, parsed as variants so that a value of another JSON
+# type (a number, an object) can be told apart from a string and dropped.
+FEED_TEXT_FIELDS = ["id", "symbol", "name", "image"]
+FEED_OBJECT_PARSED = T.StructType(
+    [T.StructField(f.name, T.VariantType()) if f.name in FEED_TEXT_FIELDS else f for f in FEED_OBJECT.fields]
+)
+FEED_PAGE_PARSED = T.ArrayType(FEED_OBJECT_PARSED)
+
 COINS = T.StructType(
     [
         T.StructField("coin_id", T.StringType()),

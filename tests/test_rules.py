@@ -223,3 +223,10 @@ def test_mixed_arrays_keep_their_objects(spark):
     rows = P.parse_pages(pages_df(spark, bodies)).orderBy("page_no", "seq").collect()
     assert [(r.page_no, r.seq, r.id, r.current_price) for r in rows] == [
         (1, 1, "z", 1.0), (2, 2, "y", None), (3, 0, "v", None)]
+
+
+def test_text_fields_of_another_json_type_are_null(spark):
+    body = ('[{"id": 7, "current_price": 1, "market_cap": 1}, {"id": "a", "symbol": {"x": 1}, "name": 5,'
+            ' "image": "i", "current_price": 1, "market_cap": 1}]')
+    rows = P.parse_pages(pages_df(spark, [body])).orderBy("seq").collect()
+    assert [(r.id, r.symbol, r.name, r.image) for r in rows] == [(None, None, None, None), ("a", None, None, "i")]
