@@ -7,6 +7,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pegwatch.llm.tables import without_ids
+
 SPACE = r"[\x20\x09-\x0D]+"
 _SPAN = Decimal(1 << 64)  # one more code point outweighs any difference in ids
 _LAST_ID = Decimal((1 << 63) - 1)
@@ -63,8 +65,7 @@ def duplicate_groups(docs: DataFrame, salts: int = 16) -> DataFrame:
 
 def without_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, all columns included, whose text is the copy that stays."""
-    gone = duplicate_groups(docs).where("NOT kept").select(F.col("doc_id").alias("_gone_id"))
-    return docs.join(gone, docs["doc_id"] == gone["_gone_id"], "left_anti")
+    return without_ids(docs, duplicate_groups(docs).where("NOT kept"))
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

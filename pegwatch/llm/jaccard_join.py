@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pegwatch.llm.tables import connected_components, written
+from pegwatch.llm.tables import connected_components, without_ids, written
 from pegwatch.llm.words import mix, shingle_hashes, text_slices, word_hashes
 
 SIZE_STEP = 1.5  # ratio of the set sizes that one class of parts serves
@@ -174,8 +174,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
 
 def one_of_each_group(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs``, all columns included, without all but the first document of each group."""
-    gone = similar_groups(docs, n, percent).where("component_id <> doc_id").select(F.col("doc_id").alias("_gone_id"))
-    return docs.join(gone, docs["doc_id"] == gone["_gone_id"], "left_anti")
+    return without_ids(docs, similar_groups(docs, n, percent).where("component_id <> doc_id"))
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:

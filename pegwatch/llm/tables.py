@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pegwatch.session import work_dir
+from pegwatch.session import broadcast_if_small, work_dir
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
@@ -18,6 +18,15 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def without_ids(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """The rows of ``docs``, all columns included, whose ``doc_id`` is not in ``gone``.
+
+    Up to a million ids (16 MB) are broadcast, so that no text is shuffled; more are joined by a shuffle.
+    """
+    ids = written(gone.select(F.col("doc_id").alias("_gone_id")), "gone-ids")
+    return docs.join(broadcast_if_small(ids, 1_000_000), docs["doc_id"] == ids["_gone_id"], "left_anti")
+
+
 def connected_components(edges: DataFrame, name: str = "components") -> DataFrame:
     """Components of an undirected graph given as ``(a, b)`` rows: one row ``(node, component)`` per node.
 
