@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from pegwatch.llm.tables import connected_components, without_ids, written
 from pegwatch.llm.words import mix, shingle_hashes, text_slices, word_hashes
+from pegwatch.session import broadcast_if_small
 
 SIZE_STEP = 1.5  # ratio of the set sizes that one class of parts serves
 SPARE_PARTS = 6  # parts beyond the bound, so that a set may leave out as many weak parts less one
 WEAK = 2  # parts of so few n-grams are weak: unrelated documents share them
 TILE_DOCS = 1000
+SENT_ROWS = 1_000_000  # ids or part keys of up to so many rows (16 MB) are broadcast, more are joined by a shuffle
 
 
 def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -142,10 +144,12 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     classes = profiles.where("n_shingles > 0").groupBy(*alike).agg(F.min("doc_id").alias("first_id"))
     classes = written(classes, "set-classes")
 
-    firsts = profiles.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+    first_ids = broadcast_if_small(classes.select(F.col("first_id").alias("doc_id")), SENT_ROWS)
+    firsts = profiles.join(first_ids, "doc_id", "left_semi")
     keyed = firsts.select("doc_id", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last")
-    candidates = keyed.join(shared, "key").select("a", F.col("doc_id").alias("b"))
+    shared = written(shared.select("key", "a"), "shared-parts")
+    candidates = keyed.join(broadcast_if_small(shared, SENT_ROWS), "key").select("a", F.col("doc_id").alias("b"))
     blocks = written(connected_components(candidates, "candidate-blocks"), "blocks")
 
     sizes = blocks.groupBy("component").agg(F.count("*").alias("docs"))
@@ -161,7 +165,8 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     pairs = tiled.groupBy("doc_id").agg(
         F.collect_set(F.struct("block", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"))).alias("at")
     )
-    work = base.join(pairs, "doc_id").select("doc_id", "text", F.explode("at").alias("at")).select("doc_id", "text", "at.*")
+    pairs = written(pairs, "block-members")
+    work = base.join(broadcast_if_small(pairs, SENT_ROWS), "doc_id").select("doc_id", "text", F.explode("at").alias("at")).select("doc_id", "text", "at.*")
     links = work.groupBy("block", "i", "j").applyInArrow(_links(n, percent), "a long, b long")
     groups = connected_components(written(links, "links"), "link-groups")
 

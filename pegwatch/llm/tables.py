@@ -41,6 +41,7 @@ def connected_components(edges: DataFrame, name: str = "components") -> DataFram
     while True:
         both = stars.union(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy(F.col("a").alias("n")).agg(F.least(F.min("b"), F.first("a")).alias("low"))
+        lowest = written(lowest, name)  # a join of two shuffled sides, so that a node with many edges can be split
         larger = both.where("b > a").join(lowest, F.col("a") == F.col("n")).select(F.col("b").alias("a"), F.col("low").alias("b"))
         larger = written(larger.distinct(), name)
         lowest = larger.groupBy(F.col("a").alias("n")).agg(F.min("b").alias("low"))
