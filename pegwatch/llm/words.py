@@ -52,6 +52,11 @@ class _Powers:
         return _powers(_BASE, n), _powers(pow(_BASE, -1, 1 << 64), n)
 
 
+def rolling_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base and of its inverse, ``n`` of each at least."""
+    return _Powers.upto(n)
+
+
 def text_slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows that hold about ``limit`` bytes of text (one row at least)."""
     sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
