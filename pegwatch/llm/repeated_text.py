@@ -20,17 +20,33 @@ from pegwatch.session import broadcast_if_small
 
 LENGTH = 100
 GAP = 1  # the letter between two stretches of a suffix array; 0 ends it and bytes follow
-SEED = 16  # bytes of the short runs
+SEED = 32  # bytes of the short runs
 BLOCK_BYTES = 1 << 18
 SHARD_BYTES = 1 << 20
 SENT_ROWS = 2_000_000  # repeated seeds or documents of up to so many rows are broadcast, more are joined by a shuffle
+ORDERS = range(1, 7)  # orders of the seeds by which differing stretches are cut again before they are sorted
 _PLACE = (1 << 20) - 1
+_STRETCHES = "seed long, doc_id long, start long, size int, print long"
+_PIECES = "seed long, doc_id long, start long, content binary"
 
 
-def stretches(data: np.ndarray, rows: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
+def _lowest(seeds: np.ndarray, width: int) -> np.ndarray:
+    """Place of the lowest of each ``width`` values in a row, the leftmost of equal ones."""
+    lowest = (seeds & ~np.uint64(_PLACE)) | np.arange(len(seeds), dtype=np.uint64)
+    reach = 1
+    while 2 * reach <= width:
+        lowest = np.minimum(lowest[:-reach], lowest[reach:])
+        reach *= 2
+    if width > reach:
+        lowest = np.minimum(lowest[: reach - width], lowest[width - reach :])
+    return (lowest & np.uint64(_PLACE)).astype(np.int64)
+
+
+def stretches(data: np.ndarray, rows: np.ndarray, length: int, orders: range = range(1)) -> Iterator[tuple[np.ndarray, ...]]:
     """Cut all runs of ``length`` bytes within a row into stretches that share their lowest seed.
 
-    Yields arrays ``seed, row, start, size, print``, block by block; ``start`` counts from the row's first byte.
+    Yields arrays ``seed, row, start, size, print``, block by block; ``start`` counts from the row's first byte. With
+    several ``orders`` of the seeds, stretches share the lowest seed in each of them.
     """
     up, down = rolling_powers(BLOCK_BYTES + length)
     ends = rows[1:]
@@ -38,25 +54,26 @@ def stretches(data: np.ndarray, rows: np.ndarray, length: int) -> Iterator[tuple
         part = data[first : first + BLOCK_BYTES + length - 1]
         sums = np.zeros(len(part) + 1, dtype=np.uint64)
         np.cumsum((part.astype(np.uint64) + np.uint64(1)) * up[: len(part)], out=sums[1:])
-        seeds = mix((sums[SEED:] - sums[:-SEED]) * down[: len(part) - SEED + 1])
-        lowest = (seeds & ~np.uint64(_PLACE)) | np.arange(len(seeds), dtype=np.uint64)
-        width, reach = length - SEED + 1, 1
-        while 2 * reach <= width:
-            lowest = np.minimum(lowest[:-reach], lowest[reach:])
-            reach *= 2
-        if width > reach:
-            lowest = np.minimum(lowest[: reach - width], lowest[width - reach :])
-        at = (lowest & np.uint64(_PLACE)).astype(np.int64)
-        starts = np.arange(first, first + len(at))
+        plain = (sums[SEED:] - sums[:-SEED]) * down[: len(part) - SEED + 1]
+        seed = np.zeros(len(plain) - length + SEED, dtype=np.uint64)
+        changed = np.zeros(len(seed), dtype=bool)
+        for order in orders:
+            seeds = mix(plain + np.uint64(order))
+            at = _lowest(seeds, length - SEED + 1)
+            changed[1:] |= np.diff(at) != 0
+            seed = mix(seed ^ seeds[at])
+        starts = np.arange(first, first + len(seed))
         row = np.searchsorted(ends, starts, side="right")
         whole = np.flatnonzero(starts + length <= ends[row])
         if not len(whole):
             continue
-        at, row, starts = at[whole], row[whole], starts[whole]
-        new = np.flatnonzero(np.concatenate(([True], (np.diff(at) != 0) | (np.diff(row) != 0))))
-        last = np.concatenate((new[1:], [len(at)])) - 1
+        seed, row, starts, changed = seed[whole], row[whole], starts[whole], changed[whole]
+        changed[1:] |= np.diff(row) != 0
+        changed[0] = True
+        new = np.flatnonzero(changed)
+        last = np.concatenate((new[1:], [len(seed)])) - 1
         a, b = starts[new] - first, starts[last] - first + length
-        yield seeds[at[new]], row[new], starts[new] - rows[row[new]], b - a, mix((sums[b] - sums[a]) * down[a])
+        yield seed[new], row[new], starts[new] - rows[row[new]], b - a, mix((sums[b] - sums[a]) * down[a])
 
 
 def suffix_array(text: list[int], letters: int) -> list[int]:
@@ -171,18 +188,55 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["seed", "doc_id", "start", "content"])
 
 
+def _recut(length: int, with_content: bool):
+    """Cut stretches again by further orders of seeds; their content is given only where it is needed."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "content"):
+                data, rows = text_bytes(part.column("content"))
+                groups, begins = part.column("seed").to_numpy().view(np.uint64), part.column("start").to_numpy()
+                for seed, row, start, size, check in stretches(data, rows, length, ORDERS):
+                    columns = [pa.array(mix(groups[row] ^ seed).view(np.int64)), part.column("doc_id").take(pa.array(row)), pa.array(begins[row] + start)]
+                    if with_content:
+                        first = rows[row] + start
+                        columns.append(pa.array([data[a:b].tobytes() for a, b in zip(first.tolist(), (first + size).tolist())], pa.binary()))
+                        columns.append(part.column("seed").take(pa.array(row)))
+                        yield pa.RecordBatch.from_arrays(columns, names=["seed", "doc_id", "start", "content", "parent"])
+                    else:
+                        columns += [pa.array(size.astype(np.int32)), pa.array(check.view(np.int64))]
+                        yield pa.RecordBatch.from_arrays(columns, names=["seed", "doc_id", "start", "size", "print"])
+
+    return run
+
+
+def joined_pieces(pieces: Iterator[tuple[int, int, bytes]], length: int) -> Iterator[tuple[int, int, bytes]]:
+    """Join pieces of a document, in order of their start, where no run of ``length`` bytes lies between them."""
+    last_id, first, text = None, 0, b""
+    for doc_id, start, content in pieces:
+        if doc_id == last_id and start <= first + len(text) - length + 1:
+            text += content[max(0, first + len(text) - start) :]
+            continue
+        if last_id is not None:
+            yield last_id, first, text
+        last_id, first, text = doc_id, start, content
+    if last_id is not None:
+        yield last_id, first, text
+
+
 def _compared(length: int):
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-        parts = table.column("content").to_pylist()
+        columns = (table.column(name).to_pylist() for name in ("doc_id", "start", "content"))
+        ids, firsts, parts = zip(*joined_pieces(zip(*columns), length))
         at = earlier_runs(parts, length)
         begins = np.concatenate(([0], np.cumsum([len(p) + 1 for p in parts])))
         part = np.searchsorted(begins, at, side="right") - 1
         new = np.flatnonzero(np.concatenate(([True], (np.diff(at) != 1) | (np.diff(part) != 0)))) if len(at) else at
         last = np.concatenate((new[1:], [len(at)])).astype(np.int64) - 1
-        starts = table.column("start").to_numpy()[part[new]] + at[new] - begins[part[new]]
+        starts = np.array(firsts)[part[new]] + at[new] - begins[part[new]]
         return pa.table(
-            {"doc_id": table.column("doc_id").take(pa.array(part[new])), "start": pa.array(starts), "size": pa.array((at[last] - at[new] + length).astype(np.int32)) if len(at) else pa.array([], pa.int32())}
+            {"doc_id": pa.array(np.array(ids)[part[new]]), "start": pa.array(starts), "size": pa.array((at[last] - at[new] + length).astype(np.int32)) if len(at) else pa.array([], pa.int32())}
         )
 
     return run
@@ -193,26 +247,35 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     Earlier is a smaller ``doc_id``, or a smaller start in the same document. Spans may overlap. Stretches that
     are equal as a whole combine before the shuffle and keep their first occurrence; only stretches that share a
-    seed but differ go to the suffix arrays.
+    seed but differ go on. They are cut again by seeds in ``ORDERS``, which parts common lines from what stands around
+    them; what still differs within a seed goes to the suffix arrays.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    parts = docs.mapInArrow(_stretches(length), "seed long, doc_id long, start long, size int, print long")
+    again, varied = _compared_whole(docs.mapInArrow(_stretches(length), _STRETCHES))
+
+    places = varied.groupBy("doc_id").agg(F.collect_list(F.struct("seed", "start", "size")).alias("places"))
+    places = written(places, "varied-places")
+    pieces = written(docs.join(broadcast_if_small(places, SENT_ROWS), "doc_id").mapInArrow(_cut, _PIECES), "pieces")
+    again_cut, varied = _compared_whole(pieces.mapInArrow(_recut(length, False), _STRETCHES))
+
+    varied = written(varied.select("seed", "doc_id", "start", "size"), "varied-pieces")
+    volume = varied.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    shard = F.pmod(F.xxhash64("parent"), F.lit(volume // SHARD_BYTES + 1))
+    pieces = pieces.mapInArrow(_recut(length, True), _PIECES + ", parent long")
+    pieces = pieces.join(broadcast_if_small(varied.drop("size"), SENT_ROWS), ["seed", "doc_id", "start"])
+    return again.union(again_cut).union(pieces.groupBy(shard).applyInArrow(_compared(length), "doc_id long, start long, size int"))
+
+
+def _compared_whole(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Compare stretches as a whole: spans of those that occur before, and first ones whose seed others have too."""
     seeds = written(parts.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed"), "repeated-seeds")
     parts = written(parts.join(broadcast_if_small(seeds, SENT_ROWS), "seed", "left_semi"), "repeated-stretches")
-
     same = ["seed", "print", "size"]
     firsts = parts.groupBy(*same).agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
     firsts = written(firsts, "first-stretches")
     again = parts.join(firsts.where("n > 1"), same).where(F.struct("doc_id", "start") > F.col("first"))
-
-    varied = written(firsts.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed"), "varied-seeds")
-    places = firsts.join(varied, "seed", "left_semi").select("first.*", "seed", "size")
-    volume = places.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    places = written(places.groupBy("doc_id").agg(F.collect_list(F.struct("seed", "start", "size")).alias("places")), "varied-places")
-    cut = docs.join(broadcast_if_small(places, SENT_ROWS), "doc_id").mapInArrow(_cut, "seed long, doc_id long, start long, content binary")
-    shard = F.pmod(F.xxhash64("seed"), F.lit(volume // SHARD_BYTES + 1))
-    compared = cut.groupBy(shard).applyInArrow(_compared(length), "doc_id long, start long, size int")
-    return again.select("doc_id", "start", "size").union(compared)
+    varied = firsts.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed")
+    return again.select("doc_id", "start", "size"), firsts.join(varied, "seed", "left_semi").select("seed", "size", "first.*")
 
 
 def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
