@@ -19,8 +19,7 @@ from pegwatch.llm.words import mix, shingle_hashes, text_slices, word_hashes
 from pegwatch.session import broadcast_if_small
 
 SIZE_STEP = 1.5  # ratio of the set sizes that one class of parts serves
-SPARE_PARTS = 6  # parts beyond the bound, so that a set may leave out as many weak parts less one
-WEAK = 2  # parts of so few n-grams are weak: unrelated documents share them
+COMMON = 8  # a part that more documents have, such as an empty one or a frequent line, is common
 TILE_DOCS = 1000
 SENT_ROWS = 1_000_000  # ids or part keys of up to so many rows (16 MB) are broadcast, more are joined by a shuffle
 
@@ -34,39 +33,43 @@ def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
         yield np.unique(values[start:end])
 
 
-def part_keys(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of the parts of a set; two sets at or above the similarity share one at least."""
+def part_keys(grams: np.ndarray, percent: int) -> tuple[np.ndarray, list[int]]:
+    """Keys of the parts of a set, and how many parts more than one it shares with any similar set.
+
+    A set may therefore leave out so many parts and still meet every similar set. Up to two classes of set sizes
+    have parts of their own; the last bit of a key, and the place of the number to spare, tell them apart.
+    """
     size = len(grams)
     level = int(np.floor(np.log(size) / np.log(SIZE_STEP) + 1e-9))
     levels = [level]
     if size * 100 >= SIZE_STEP ** (level + 1) * percent - 100:  # a similar set may lie in the next class
         levels.append(level + 1)
-    keys = []
+    keys, spares = [], [0, 0]
     for k in levels:
-        largest = SIZE_STEP ** (k + 1)
-        parts = int(2 * largest * (100 - percent) / (100 + percent)) + 1 + SPARE_PARTS
+        differences = int(2 * SIZE_STEP ** (k + 1) * (100 - percent) / (100 + percent))
+        spares[k & 1] = 4 + differences // 5
+        parts = differences + 1 + spares[k & 1]
         edges = (np.arange(1, parts, dtype=np.float64) * (2.0**64 / parts)).astype(np.uint64)
         cuts = np.concatenate(([0], np.searchsorted(grams, edges), [size]))
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(grams + np.uint64(1)), dtype=np.uint64)))
-        own = sums[cuts[1:]] - sums[cuts[:-1]]
-        strong = np.diff(cuts) > WEAK
-        if (~strong).sum() >= SPARE_PARTS:
-            strong[:] = True
-        labels = np.flatnonzero(strong).astype(np.uint64) + np.uint64(k << 32)
-        keys.append(mix(own[strong] ^ mix(labels)))
-    return np.unique(np.concatenate(keys)).view(np.int64)
+        labels = np.arange(parts, dtype=np.uint64) + np.uint64(k << 32)
+        own = mix((sums[cuts[1:]] - sums[cuts[:-1]]) ^ mix(labels))
+        keys.append((own & ~np.uint64(1)) | np.uint64(k & 1))
+    return np.concatenate(keys).view(np.int64), spares
 
 
 def _profiles(n: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
-                sizes, prints, checks, keys = [], [], [], []
+                sizes, prints, checks, keys, spares = [], [], [], [], []
                 for grams in shingle_sets(part.column("text"), n):
                     sizes.append(len(grams))
                     prints.append(int(mix(grams).sum(dtype=np.uint64).view(np.int64)) if len(grams) else 0)
                     checks.append(int(np.bitwise_xor.reduce(mix(grams ^ np.uint64(0x5DEECE66D))).view(np.int64)) if len(grams) else 0)
-                    keys.append(part_keys(grams, percent) if len(grams) else np.zeros(0, np.int64))
+                    own, spare = part_keys(grams, percent) if len(grams) else (np.zeros(0, np.int64), [0, 0])
+                    keys.append(own)
+                    spares.append(spare)
                 offsets = np.concatenate(([0], np.cumsum([len(k) for k in keys]))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -75,8 +78,9 @@ def _profiles(n: int, percent: int):
                         pa.array(prints, pa.int64()),
                         pa.array(checks, pa.int64()),
                         pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(keys))),
+                        pa.array(spares, pa.list_(pa.int32())),
                     ],
-                    names=["doc_id", "n_shingles", "print", "check", "keys"],
+                    names=["doc_id", "n_shingles", "print", "check", "keys", "spare"],
                 )
 
     return run
@@ -138,7 +142,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     Returns ``doc_id, n_shingles, component_id``: the size of the set and the smallest id reachable by links.
     """
     base = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    schema = "doc_id long, n_shingles long, print long, check long, keys array<long>"
+    schema = "doc_id long, n_shingles long, print long, check long, keys array<long>, spares array<int>"
     profiles = written(base.mapInArrow(_profiles(n, percent), schema), "set-profiles")
     alike = ["n_shingles", "print", "check"]
     classes = profiles.where("n_shingles > 0").groupBy(*alike).agg(F.min("doc_id").alias("first_id"))
@@ -147,9 +151,19 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     first_ids = broadcast_if_small(classes.select(F.col("first_id").alias("doc_id")), SENT_ROWS)
     firsts = profiles.join(first_ids, "doc_id", "left_semi")
     keyed = firsts.select("doc_id", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last")
-    shared = written(shared.select("key", "a"), "shared-parts")
-    candidates = keyed.join(broadcast_if_small(shared, SENT_ROWS), "key").select("a", F.col("doc_id").alias("b"))
+    shared = keyed.groupBy("key").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1")
+    shared = written(shared, "shared-parts")
+    rare = broadcast_if_small(shared.where(F.col("n") <= COMMON).select("key", "a"), SENT_ROWS)
+    common = broadcast_if_small(shared.where(F.col("n") > COMMON).select("key"), SENT_ROWS)
+    # Documents leave out their common parts, unless they have more than they can spare.
+    crowd = written(keyed.join(common, "key"), "common-parts")
+    size_class = F.col("key").bitwiseAND(1).cast("int").alias("class")
+    full = crowd.groupBy("doc_id", size_class).agg(F.count("*").alias("n")).join(firsts.select("doc_id", "spares"), "doc_id")
+    full = full.where(F.col("n") > F.get("spares", F.col("class"))).select("doc_id", "class")
+    crowd = written(crowd.select("doc_id", "key", size_class).join(full, ["doc_id", "class"], "left_semi").drop("class"), "needed-parts")
+    lowest = written(crowd.groupBy("key").agg(F.min("doc_id").alias("a")), "needed-keys")
+    candidates = keyed.join(rare, "key").unionByName(crowd.join(lowest, "key"))
+    candidates = candidates.select("a", F.col("doc_id").alias("b"))
     blocks = written(connected_components(candidates, "candidate-blocks"), "blocks")
 
     sizes = blocks.groupBy("component").agg(F.count("*").alias("docs"))
