@@ -9,6 +9,8 @@ from pegwatch import rules, schemas
 
 # JSON white space, trimmed from both ends of a body before it is judged.
 JSON_WHITESPACE = " \t\n\r"
+# Otherwise the quoted texts "NaN" and "Infinity" would become numbers.
+NUMBERS_ONLY = {"allowNonNumericNumbers": "false"}
 
 RECORD_COLUMNS = [
     "fetched_at", "page_no", "seq", "id", "symbol", "name", "image", "current_price",
@@ -26,9 +28,12 @@ def validate_pages(pages: DataFrame) -> DataFrame:
 
     ok is a JSON array with at least one element, empty is exactly ``[]``;
     objects (error responses), truncated text, HTML and blank bodies are
-    invalid. ``json_array_length`` is null for anything that is not an array.
+    invalid, and so is an array with anything after it. ``json_array_length`` is null
+    for what is not an array and reads no further than its end, so the body is
+    also put inside another array, where it must be the only element.
     """
-    n = F.json_array_length(trimmed_body())
+    alone = F.json_array_length(F.concat(F.lit("["), trimmed_body(), F.lit("]"))) == 1
+    n = F.when(alone, F.json_array_length(trimmed_body()))
     status = (
         F.when(n > 0, F.lit(rules.PAGE_OK))
         .when(n == 0, F.lit(rules.PAGE_EMPTY))
@@ -61,7 +66,7 @@ def parse_pages(pages: DataFrame, keep_landing: bool = False) -> DataFrame:
         "fetched_at", "page_no", "landed_at", "page_id",
         F.xxhash64("body").alias("body_hash"),
         trimmed_body().alias("text"),
-    ).withColumn("typed", F.from_json("text", schemas.FEED_PAGE_PARSED))
+    ).withColumn("typed", F.from_json("text", schemas.FEED_PAGE_PARSED, NUMBERS_ONLY))
     # Fast path: a page of objects parses in one pass.
     fast = ok.filter(F.col("typed").isNotNull()).select(*meta, F.posexplode("typed").alias("seq", "obj"))
     # A page that mixes objects with other values does not parse as a whole; its
@@ -70,7 +75,7 @@ def parse_pages(pages: DataFrame, keep_landing: bool = False) -> DataFrame:
         *meta, F.posexplode(F.from_json("text", "array<string>")).alias("seq", "element")
     )
     slow = elements.filter(F.ltrim(F.col("element")).startswith("{")).select(
-        *meta, "seq", F.from_json("element", schemas.FEED_OBJECT_PARSED).alias("obj")
+        *meta, "seq", F.from_json("element", schemas.FEED_OBJECT_PARSED, NUMBERS_ONLY).alias("obj")
     )
     exploded = fast.unionByName(slow).filter(F.col("obj").isNotNull())
     fields = [
@@ -93,15 +98,16 @@ def late_pages(pages: DataFrame, bucket_hours: int = 1) -> DataFrame:
 
     A page ``p`` is overtaken by ``q`` when ``q.fetched_at > p.fetched_at`` and
     ``q.landed_at < p.landed_at``, so ``q`` belongs to a fetch made during
-    ``p``'s landing delay. That is a range join, done in two equi-join steps:
+    ``p``'s landing delay, or later by no more than the clock of the fetches runs ahead of that of the
+    landings. That is a range join, done in two equi-join steps:
 
     1. each page meets the fetches (one row per ``fetched_at``, with its first
        landing) of the fetch-hour buckets its own delay covers, keeping fetches
-       made during the delay whose first page landed before it;
+       whose first page landed before it;
     2. only those (page, fetch) pairs meet the pages of the fetch.
 
-    A page that lands before the next fetch starts has no pair at all, so the
-    work grows with the late pages, never with the square of the page count.
+    A page that lands before the next fetch starts has no pair at all. The work
+    grows with the late pages and with the pages that overtook each of them.
     """
     meta = pages.select("page_id", "fetched_at", "landed_at")
     seconds = bucket_hours * 3600
@@ -109,6 +115,8 @@ def late_pages(pages: DataFrame, bucket_hours: int = 1) -> DataFrame:
     def bucket(c):
         return F.floor(F.unix_timestamp(c) / seconds)
 
+    ahead = meta.agg(F.max(F.unix_seconds("fetched_at") - F.unix_seconds("landed_at"))).first()[0] or 0
+    last = F.floor((F.unix_seconds("landed_at") + max(0, ahead) + 1) / seconds)
     fetches = meta.groupBy("fetched_at").agg(F.min("landed_at").alias("first_landed")).select(
         F.col("fetched_at").alias("q_fetched"), "first_landed", bucket("fetched_at").alias("bucket")
     )
@@ -116,11 +124,10 @@ def late_pages(pages: DataFrame, bucket_hours: int = 1) -> DataFrame:
         "page_id",
         F.col("fetched_at").alias("p_fetched"),
         F.col("landed_at").alias("p_landed"),
-        F.explode(F.sequence(bucket("fetched_at"), bucket("landed_at"))).alias("bucket"),
+        F.explode(F.sequence(bucket("fetched_at"), F.greatest(bucket("fetched_at"), last))).alias("bucket"),
     )
     candidates = p.join(fetches, "bucket").filter(
         (F.col("q_fetched") > F.col("p_fetched"))
-        & (F.col("q_fetched") < F.col("p_landed"))
         & (F.col("first_landed") < F.col("p_landed"))
     )
     q = meta.select(F.col("fetched_at").alias("q_fetched"), F.col("landed_at").alias("q_landed"))

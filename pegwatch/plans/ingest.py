@@ -21,15 +21,13 @@ from pegwatch import rules, schemas
 from pegwatch.operators import clean as K
 from pegwatch.operators import feed as P
 from pegwatch.operators import merge as M
-from pegwatch.session import work_dir
+from pegwatch.session import checkpointed, utc_time, work_dir
 from pegwatch.sources.store import MarketStore
 from pegwatch.sources.tables import read_tables, table_path
 
 log = logging.getLogger(__name__)
 
 LEDGER_COLUMNS = ["fetched_at", "status", "rows_inserted", "duration_seconds", "error_message"]
-# Up to this many batches per run, inserted rows per batch are observed on the append itself.
-OBSERVED_BATCHES = 200
 LEDGER_SCHEMA = T.StructType([T.StructField("fetched_at", T.TimestampType()), *schemas.RUNS.fields])
 
 
@@ -77,8 +75,8 @@ def history_near(snapshots: DataFrame, pages: DataFrame) -> DataFrame:
     bounds = pages.agg(F.min("fetched_at").alias("lo"), F.max("fetched_at").alias("hi")).first()
     if bounds.lo is None:
         return snapshots.limit(0)
-    lo = bounds.lo.replace(minute=0, second=0, microsecond=0)
-    return snapshots.filter(F.col("snapshot_timestamp").between(lo, bounds.hi))
+    lo = utc_time(bounds.lo).replace(minute=0, second=0, microsecond=0)
+    return snapshots.filter(F.col("snapshot_timestamp").between(lo, utc_time(bounds.hi)))
 
 
 def batch_record_counts(stored_snapshots: DataFrame, pages: DataFrame) -> DataFrame:
@@ -126,8 +124,11 @@ def merge_batch(store: MarketStore, valid: DataFrame, batch_times: list) -> dict
     Writes the new dimension as a new version, then appends the snapshots
     whose key is new. The stored history is read only for the hours the
     batches can touch (their fetch hours), which prunes date folders. The
-    rows inserted per batch come from an ``Observation`` on the append, so
-    nothing is computed twice and a replay reports 0.
+    inserted rows are checkpointed, then appended and counted per batch, so the
+    count never depends on the history as it is after the append. A replay
+    reports 0.
+
+    ``batch_times`` and the keys of the result are UTC times.
     """
     coins = M.upsert_assets(store.read("coins"), K.project_assets(valid))
     store.write_version("coins", coins)
@@ -136,17 +137,10 @@ def merge_batch(store: MarketStore, valid: DataFrame, batch_times: list) -> dict
     hi = max(batch_times)
     existing = store.read_snapshots_between(lo, hi)
     inserted = M.new_snapshots(existing, incoming, keep_origin=True)
-    if len(batch_times) <= OBSERVED_BATCHES:
-        metrics = [F.count_if(F.col("fetched_at") == F.lit(t)).alias(f"b{i}") for i, t in enumerate(batch_times)]
-        observation = Observation("inserted")
-        store.append("price_snapshots", inserted, (observation, *metrics))
-        values = observation.get
-        return {t: int(values.get(f"b{i}", 0) or 0) for i, t in enumerate(batch_times)}
-    # A large backfill: count per batch afterwards. ``existing`` keeps the file
-    # listing it was read with, so the recount sees the history before the append.
+    inserted = checkpointed(inserted)
     store.append("price_snapshots", inserted)
-    counts = {r.fetched_at: r.n for r in inserted.groupBy("fetched_at").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return {t: int(counts.get(t, 0)) for t in batch_times}
+    counts = inserted.groupBy("fetched_at").agg(F.count(F.lit(1)).alias("n")).collect()
+    return dict.fromkeys(batch_times, 0) | {utc_time(r.fetched_at): r.n for r in counts}
 
 
 def ingest_pages(store: MarketStore, pages: DataFrame) -> IngestResult:
@@ -165,7 +159,7 @@ def ingest_pages(store: MarketStore, pages: DataFrame) -> IngestResult:
     spark = store.spark
     started = time.monotonic()
     outcomes = batch_outcomes(pages).orderBy("fetched_at").collect()
-    batch_times = [r.fetched_at for r in outcomes]
+    batch_times = [utc_time(r.fetched_at) for r in outcomes]
     inserted: dict = {t: 0 for t in batch_times}
     records = None
     try:
@@ -185,13 +179,13 @@ def ingest_pages(store: MarketStore, pages: DataFrame) -> IngestResult:
         records.unpersist()
     duration = round(max(time.monotonic() - started, 0.0), 2)
     rows = []
-    for r in outcomes:
+    for t, r in zip(batch_times, outcomes):
         if error is not None:
-            rows.append((r.fetched_at, r.fetched_at, rules.RUN_FAILED, 0, duration, _failure_text(error)))
+            rows.append((t, t, rules.RUN_FAILED, 0, duration, _failure_text(error)))
         elif r.status == rules.RUN_FAILED:
-            rows.append((r.fetched_at, r.fetched_at, r.status, 0, duration, r.error_message))
+            rows.append((t, t, r.status, 0, duration, r.error_message))
         else:
-            rows.append((r.fetched_at, r.fetched_at, r.status, inserted.get(r.fetched_at, 0), duration, None))
+            rows.append((t, t, r.status, inserted.get(t, 0), duration, None))
     ledger = spark.createDataFrame(rows, LEDGER_SCHEMA)
     append_ledger(store, ledger)
     if error is not None:
@@ -236,7 +230,7 @@ def ordered_batch_ingest(spark: SparkSession, root: str) -> DataFrame:
     # Valid records are parsed once and kept for the whole fold; a lost partition
     # is re-parsed from the immutable pages.
     valid = feed_records(pages).filter(F.col("reason").isNull()).drop("reason").persist(StorageLevel.MEMORY_AND_DISK)
-    times = [r.fetched_at for r in valid.select("fetched_at").distinct().orderBy("fetched_at").collect()]
+    times = [utc_time(r.fetched_at) for r in valid.select("fetched_at").distinct().orderBy("fetched_at").collect()]
     for fetched_at in times:
         merge_batch(store, valid.filter(F.col("fetched_at") == F.lit(fetched_at)), [fetched_at])
     valid.unpersist()

@@ -38,6 +38,15 @@ def require_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def utc_time(value: dt.datetime) -> dt.datetime:
+    """A collected timestamp as UTC.
+
+    Spark hands timestamps to Python as naive times of the process's own zone; hours and dates must not be
+    taken from those.
+    """
+    return value.astimezone(dt.timezone.utc)
+
+
 def as_of_literal(spark: SparkSession, as_of: str | dt.datetime | None = None) -> Column:
     """The reporting time as a timestamp literal.
 

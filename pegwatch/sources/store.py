@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pegwatch import schemas
-from pegwatch.session import require_utc
+from pegwatch.session import require_utc, utc_time
 from pegwatch.sources.tables import with_snapshot_date
 
 CATALOG = T.StructType(
@@ -205,6 +205,7 @@ class MarketStore:
         The bounds prune ``snapshot_date`` folders of the appended history and
         Parquet row groups of a base table.
         """
+        start, end = utc_time(start), utc_time(end)
         snaps = self.read("price_snapshots", (start.date(), end.date()))
         return snaps.filter(F.col("snapshot_timestamp").between(start, end))
 
@@ -233,6 +234,10 @@ class MarketStore:
         writer = observed.select(*columns).write.mode("append")
         if partition:
             writer = writer.partitionBy(partition)
-        writer.parquet(self.table_dir(table))
         if not self._entries(table, "append"):
+            # The folder is registered, empty, before it gets its first rows. A run that dies after that
+            # write is then seen by the next one, which would otherwise append the same rows again.
+            empty = observed.sparkSession.createDataFrame([], observed.select(*columns).schema).write.mode("append")
+            (empty.partitionBy(partition) if partition else empty).parquet(self.table_dir(table))
             self._commit(table, "append", 0, self.table_dir(table))
+        writer.parquet(self.table_dir(table))

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+import subprocess
+import sys
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
@@ -193,12 +198,62 @@ def test_failed_write_is_logged_stops_the_stream_and_replays(spark):
     assert_same_rows(store.read("coins").collect(), clean.read("coins").collect(), "replayed coins")
 
 
-def test_backfill_counts_match_observed_counts(spark, monkeypatch):
+def test_a_backfill_of_many_batches_is_counted_per_batch(spark):
+    first = dt.datetime(2026, 5, 2, tzinfo=dt.timezone.utc)
+    times = [first + dt.timedelta(hours=i) for i in range(230)]
+    body = '[{"id": "made-up", "current_price": 1.0, "market_cap": 2}]'
+    pages = spark.createDataFrame([(i, f"p{i}", t, t, 1, body) for i, t in enumerate(times)], schemas.PAGES)
+    result = I.ingest_pages(new_store(spark, data_dir("sf0.001")), pages)
+    assert result.inserted == dict.fromkeys(times, 1)
+
+
+def test_rows_written_before_their_folder_was_registered_are_not_added_again(spark):
     root = data_dir("sf0.001")
-    observed = I.ingest_pages(new_store(spark, root), pages_of(spark, root)).inserted
-    monkeypatch.setattr(I, "OBSERVED_BATCHES", 0)
-    recounted = I.ingest_pages(new_store(spark, root), pages_of(spark, root)).inserted
-    assert observed == recounted and sum(observed.values()) > 0
+    store = new_store(spark, root)
+    real_commit = MarketStore._commit
+
+    def dies_after_the_write(self, table, kind, version, path):
+        real_commit(self, table, kind, version, path)
+        if table == "price_snapshots" and kind == "append":
+            raise OSError("injected")  # made up for the test
+
+    MarketStore._commit = dies_after_the_write
+    try:
+        with pytest.raises(OSError):
+            I.ingest_pages(store, pages_of(spark, root))
+    finally:
+        MarketStore._commit = real_commit
+    store.refresh()
+    I.ingest_pages(store, pages_of(spark, root))
+    rows = store.read("price_snapshots")
+    assert rows.count() == rows.select("coin_id", "snapshot_timestamp").distinct().count()
+    clean = new_store(spark, root)
+    I.ingest_pages(clean, pages_of(spark, root))
+    assert rows.count() == clean.read("price_snapshots").count()
+
+
+REPLAY = """
+import datetime as dt, sys, tempfile
+from pegwatch import schemas
+from pegwatch.plans.ingest import ingest_pages
+from pegwatch.session import build_session, work_dir
+from pegwatch.sources.store import MarketStore
+spark = build_session(master="local[2]", **{"spark.sql.shuffle.partitions": "2"})
+spark.sparkContext.setCheckpointDir(sys.argv[1])
+store = MarketStore(spark, work_dir(spark, "zones"))
+body = '[{"id": "made-up", "current_price": 1.0, "market_cap": 2}]'
+for hour, minute in ((2, 10), (10, 40)):
+    time = dt.datetime(2026, 4, 30, hour, minute, tzinfo=dt.timezone.utc)
+    pages = spark.createDataFrame([(1, "p", time, time, 1, body)], schemas.PAGES)
+    print("inserted", [sum(ingest_pages(store, pages).inserted.values()) for _ in range(2)])
+"""
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Kolkata"])
+def test_a_replay_adds_nothing_whatever_the_zone_of_the_process(zone, tmp_path):
+    env = os.environ | {"TZ": zone, "PYTHONPATH": os.pathsep.join(p for p in sys.path if p)}
+    done = subprocess.run([sys.executable, "-c", REPLAY, str(tmp_path)], env=env, capture_output=True, text=True, timeout=300)
+    assert done.stdout.count("inserted [1, 0]") == 2, done.stdout + done.stderr[-2000:]
 
 
 def test_ledger_failure_never_fails_the_ingest(spark):

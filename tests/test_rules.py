@@ -39,6 +39,27 @@ def test_page_status(spark):
     assert got == ["empty", "invalid", "invalid", "invalid", "invalid", "ok", "invalid", "ok"]
 
 
+def test_a_page_is_an_array_and_nothing_else(spark):
+    bodies = ['[{"id":"a"}] <html>', "[] x", "[1],[2]", "[[]]"]
+    got = [r.status for r in P.page_status(pages_df(spark, bodies)).orderBy("page_id").collect()]
+    assert got == ["invalid", "invalid", "invalid", "ok"]
+
+
+def test_quoted_non_numbers_are_no_prices(spark):
+    body = '[{"id": "a", "current_price": "NaN", "market_cap": "Infinity"}, {"id": "b", "current_price": 2, "market_cap": 3}]'
+    rows = P.parse_pages(pages_df(spark, [body])).orderBy("seq").collect()
+    assert [(r.current_price, r.market_cap) for r in rows] == [(None, None), (2.0, 3.0)]
+
+
+def test_late_pages_with_clocks_apart(spark):
+    minutes = [(0, 90), (95, 80), (60, 61), (200, 70), (10, 12)]
+    times = [(T0 + dt.timedelta(minutes=f), T0 + dt.timedelta(minutes=l)) for f, l in minutes]
+    pages = spark.createDataFrame([(i, "p", f, l, 1, "[]") for i, (f, l) in enumerate(times)], schemas.PAGES)
+    got = {r.page_id: r.overtaken_by for r in P.late_pages(pages).collect()}
+    brute = {i: sum(q[0] > p[0] and q[1] < p[1] for q in times) for i, p in enumerate(times)}
+    assert got == {i: n for i, n in brute.items() if n}
+
+
 def test_parse_types_copies_and_positions(spark):
     body = ('[{"id": "a", "current_price": "0.99", "market_cap": 5}, {"id": "a", "current_price": 1.5,'
             ' "market_cap": 7, "market_cap_rank": 4, "extra": {"x": 1}}, null]')
@@ -177,6 +198,25 @@ def test_tiers_turnover_and_flags(spark):
     assert labels["new7s"] == "New" and labels["new7"] == "Low history" and labels["r50"] == ""
 
 
+def test_reports_of_a_small_market(spark):
+    """Three assets whose report rows were worked out by hand."""
+    old = T0 - dt.timedelta(days=30)
+    rows = [("gold", 10.0, 600.0, 60.0, 3, 30, old), ("peg", 0.95, 300.0, 900.0, 7, 30, old), ("tiny", 2.0, 100.0, None, 900, 5, old)]
+    coins, snaps, classes = analytics_of(spark, rows, [("gold", rules.TIER_1), ("peg", rules.TIER_S)])
+    view = A.asset_analytics(coins, snaps, classes, as_of())
+    tiers = {r.coin_id: r.tier_display for r in view.collect()}
+    assert {r.tier_display: r.coins for r in R.tier_counts(view).collect()} == dict.fromkeys(tiers.values(), 1)
+    assert {r.flag: r.assets for r in R.flag_counts(view).collect()} == {
+        "flag_stablecoin_depeg": 1, "flag_extreme_turnover": 0, "flag_high_turnover": 0,
+        "flag_recent_listing": 0, "flag_low_history": 1, "total_flags": 2}
+    total = R.market_summary(view, "NONE").first()
+    assert (total.total_market_cap, total.total_volume_24h, total.coin_count, total.btc_dominance) == (1000.0, 960.0, 3, 0.0)
+    assert {r.tier_display: r.cap_share_pct for r in R.tier_market_share(view).collect()} == {
+        tiers["gold"]: 60.0, tiers["peg"]: 30.0, tiers["tiny"]: 10.0}
+    assert [r.coin_id for r in R.depegged_report(view).collect()] == ["peg"]
+    assert [r[0] for r in R.top_by_rank(view, 2).collect()] == [r[0] for r in R.top_by_rank(view, 3).collect()][:2]
+
+
 def test_peg_status_search_and_empty_summary(spark):
     old = T0 - dt.timedelta(days=30)
     rows = [("h", 1.005, 1.0, 0.0, 1, 30, old), ("d1", 1.01, 1.0, 0.0, 2, 30, old),
