@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -20,8 +20,9 @@ from pegwatch.llm.words import text_slices
 # The split pattern published with the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-CACHED_PIECES = 400_000
+CACHED_PIECES = 200_000
 _NONE = 1 << 62
+Batches = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 def read_ranks(path: str) -> bytes:
@@ -108,7 +109,7 @@ def _vocabulary(content: bytes) -> Vocabulary:
     return Vocabulary(content)
 
 
-def _encoder(ranks: Broadcast):
+def _encoder(ranks: Broadcast) -> Batches:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _vocabulary(ranks.value).encode
         for batch in batches:
@@ -121,7 +122,7 @@ def _encoder(ranks: Broadcast):
     return run
 
 
-def _decoder(ranks: Broadcast):
+def _decoder(ranks: Broadcast) -> Batches:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = _vocabulary(ranks.value).decode
         for batch in batches:
@@ -133,16 +134,30 @@ def _decoder(ranks: Broadcast):
     return run
 
 
-def encode_texts(docs: DataFrame, rank_path: str) -> DataFrame:
+def batch_encoder(spark: SparkSession, rank_path: str) -> Batches:
+    """What :func:`encode_texts` maps over ``doc_id, text`` batches.
+
+    A further step on the ids can be put around it. In a ``mapInArrow`` of its own the step would take a second
+    Python process for each task, and every process comes to hold a vocabulary and its cache.
+    """
+    return _encoder(spark.sparkContext.broadcast(read_ranks(rank_path)))
+
+
+def encode_texts(docs: DataFrame, rank_path: str, with_decoded: bool = False) -> DataFrame:
     """Encode every whole text: ``doc_id, ids`` with ``ids`` an array of token ids.
 
+    ``with_decoded`` adds ``decoded``, the bytes that these ids stand for, decoded in the same pass.
+
     ``docs`` needs ``doc_id`` (bigint) and ``text``; other columns are ignored. Null and empty texts have no ids.
     Each match of the split pattern is encoded by itself, without special tokens. The rank file (under a
     megabyte) is read on the driver and sent to the tasks. Rows never leave their partition.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_path))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(_encoder(ranks), "doc_id long, ids array<int>")
+    if not with_decoded:
+        return rows.mapInArrow(batch_encoder(docs.sparkSession, rank_path), "doc_id long, ids array<int>")
+    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_path))
+    encode, decode = _encoder(ranks), _decoder(ranks)
+    return rows.mapInArrow(lambda batches: decode(encode(batches)), "doc_id long, ids array<int>, decoded binary")
 
 
 def decode_ids(encoded: DataFrame, rank_path: str) -> DataFrame:
@@ -159,7 +174,7 @@ def rank_file(folder: str | None = None) -> str:
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded bytes of every document: a round trip at full size."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    coded = decode_ids(encode_texts(docs, rank_file()), rank_file())
+    coded = encode_texts(docs, rank_file(), with_decoded=True)
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -140,6 +140,8 @@ def test_token_round_trip(docs, no_docs, texts):
         assert row.ids == other.encode_ordinary(texts[i] or "")
         assert bytes(row.decoded) == (texts[i] or "").encode()
     assert byte_bpe.encode_texts(no_docs, path).count() == 0
+    one_pass = byte_bpe.encode_texts(docs, path, with_decoded=True)
+    assert by_id(one_pass) == by_id(byte_bpe.decode_ids(byte_bpe.encode_texts(docs, path), path))
 
 
 def test_language_accuracy_on_held_out_documents(spark):
