@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pegwatch.llm.tables import connected_components, without_ids, written
@@ -19,7 +19,6 @@ from pegwatch.llm.words import mix, shingle_hashes, text_slices, word_hashes
 from pegwatch.session import broadcast_if_small
 
 SIZE_STEP = 1.5  # ratio of the set sizes that one class of parts serves
-COMMON = 8  # a part that more documents have, such as an empty one or a frequent line, is common
 TILE_DOCS = 1000
 SENT_ROWS = 1_000_000  # ids or part keys of up to so many rows (16 MB) are broadcast, more are joined by a shuffle
 
@@ -150,20 +149,18 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
 
     first_ids = broadcast_if_small(classes.select(F.col("first_id").alias("doc_id")), SENT_ROWS)
     firsts = profiles.join(first_ids, "doc_id", "left_semi")
-    keyed = firsts.select("doc_id", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1")
-    shared = written(shared, "shared-parts")
-    rare = broadcast_if_small(shared.where(F.col("n") <= COMMON).select("key", "a"), SENT_ROWS)
-    common = broadcast_if_small(shared.where(F.col("n") > COMMON).select("key"), SENT_ROWS)
-    # Documents leave out their common parts, unless they have more than they can spare.
-    crowd = written(keyed.join(common, "key"), "common-parts")
-    size_class = F.col("key").bitwiseAND(1).cast("int").alias("class")
-    full = crowd.groupBy("doc_id", size_class).agg(F.count("*").alias("n")).join(firsts.select("doc_id", "spares"), "doc_id")
-    full = full.where(F.col("n") > F.get("spares", F.col("class"))).select("doc_id", "class")
-    crowd = written(crowd.select("doc_id", "key", size_class).join(full, ["doc_id", "class"], "left_semi").drop("class"), "needed-parts")
-    lowest = written(crowd.groupBy("key").agg(F.min("doc_id").alias("a")), "needed-keys")
-    candidates = keyed.join(rare, "key").unionByName(crowd.join(lowest, "key"))
-    candidates = candidates.select("a", F.col("doc_id").alias("b"))
+    size_class = F.col("key").bitwiseAND(1).cast("int")
+    keyed = firsts.select("doc_id", "spares", F.explode("keys").alias("key"))
+    keyed = keyed.select("doc_id", "key", F.get("spares", size_class).alias("spare"))
+    shared = written(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "shared-parts")
+    # Similar sets share more parts than either can spare. So each leaves out its most common ones, in an order that
+    # holds for all, and the rarest part that two similar sets share stays in both.
+    commonest = Window.partitionBy("doc_id", size_class).orderBy(F.desc("n"), "key")
+    needed = keyed.join(broadcast_if_small(shared, SENT_ROWS), "key").withColumn("place", F.row_number().over(commonest))
+    needed = written(needed.where("place > spare").select("doc_id", "key"), "needed-parts")
+    lowest = needed.groupBy("key").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1").select("key", "a")
+    lowest = written(lowest, "needed-keys")
+    candidates = needed.join(broadcast_if_small(lowest, SENT_ROWS), "key").select("a", F.col("doc_id").alias("b"))
     blocks = written(connected_components(candidates, "candidate-blocks"), "blocks")
 
     sizes = blocks.groupBy("component").agg(F.count("*").alias("docs"))
