@@ -175,6 +175,59 @@ def test_language_model_scores(docs, no_docs, texts):
     assert suffix_tree_lm.score_texts(no_docs, held_out).count() == 0
 
 
+def tree_gain(texts, held_out, most):
+    """What contexts of up to ``most`` words add to the log10 score of each text, by plain counting."""
+    streams = {i: [None, *(text or "").encode().lower().split(), None] for i, text in texts.items()}
+    train = [s for i, s in streams.items() if i not in held_out]
+    words = Counter(w for s in train for w in s[1:])
+    scale = sum(words.values()) + 0.5 * (len(words) + 1)
+    kept = {}
+
+    def chance(context, word):
+        if not context:
+            return (words[word] + 0.5) / scale
+        if context not in kept:
+            return chance(context[1:], word)
+        direct, rest = kept[context]
+        return direct.get(word, 0) + rest * chance(context[1:], word)
+
+    for k in range(1, most + 1):
+        followers = {}
+        for s in train:
+            for i in range(k, len(s)):
+                followers.setdefault(tuple(s[i - k : i]), Counter())[s[i]] += 1
+        for context, counts in followers.items():
+            total, stored = counts.total(), {w: n for w, n in counts.items() if n > 1}
+            direct = {w: (n - 0.5) / total for w, n in stored.items()}
+            rest = max(1 - sum(direct.values()), 1e-12)
+            gain = (total - sum(stored.values())) * math.log(rest)
+            for w, n in stored.items():
+                before = chance(context[1:], w)
+                gain += n * math.log((direct[w] + rest * before) / before)
+            if stored and gain > 2 * len(stored):
+                kept[context] = direct, rest
+    return {
+        i: sum(math.log10(chance(tuple(s[max(0, j - most) : j]), s[j]) / chance((), s[j])) for j in range(1, len(s)))
+        for i, s in streams.items()
+    }
+
+
+def test_rare_repeats_count_in_a_large_corpus(spark):
+    """A passage learnt from two texts raises the score of a third one, also among five million other words."""
+    rng = random.Random(5)
+    passage = " ".join(f"p{rng.randrange(10**9)}" for _ in range(50))
+    filler = spark.range(100, 200).select(F.col("id").alias("doc_id"), F.expr("repeat(concat('w', id, ' '), 50000)").alias("text"))
+    docs = spark.createDataFrame([(i, passage) for i in range(3)], "doc_id long, text string").union(filler)
+    found = by_id(suffix_tree_lm.score_texts(docs, F.col("doc_id") == 0))
+    assert found[0].score > found[0].base_score / 10
+
+
+def test_context_gains_equal_plain_counting(docs, texts):
+    expected = tree_gain(texts, {i for i in texts if i % 5 == 1}, suffix_tree_lm.CONTEXT_WORDS)
+    found = by_id(suffix_tree_lm.score_texts(docs, F.col("doc_id") % 5 == 1))
+    assert {i: r.score - r.base_score for i, r in found.items()} == pytest.approx(expected, abs=1e-6)
+
+
 def test_benchmark_passages_also_reordered(spark):
     rng = random.Random(11)
     item = sentence(rng, 40).replace("ß", "s").split()  # ß has no single upper-case letter
