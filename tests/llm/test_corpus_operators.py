@@ -175,8 +175,8 @@ def test_language_model_scores(docs, no_docs, texts):
     assert suffix_tree_lm.score_texts(no_docs, held_out).count() == 0
 
 
-def tree_gain(texts, held_out, most):
-    """What contexts of up to ``most`` words add to the log10 score of each text, by plain counting."""
+def tree_gain(texts, held_out):
+    """What contexts add to the log10 score of each text, by plain counting, and the length of the longest one."""
     streams = {i: [None, *(text or "").encode().lower().split(), None] for i, text in texts.items()}
     train = [s for i, s in streams.items() if i not in held_out]
     words = Counter(w for s in train for w in s[1:])
@@ -191,8 +191,8 @@ def tree_gain(texts, held_out, most):
         direct, rest = kept[context]
         return direct.get(word, 0) + rest * chance(context[1:], word)
 
-    for k in range(1, most + 1):
-        followers = {}
+    for k in itertools.count(1):
+        followers, shorter = {}, len(kept)
         for s in train:
             for i in range(k, len(s)):
                 followers.setdefault(tuple(s[i - k : i]), Counter())[s[i]] += 1
@@ -206,10 +206,12 @@ def tree_gain(texts, held_out, most):
                 gain += n * math.log((direct[w] + rest * before) / before)
             if stored and gain > 2 * len(stored):
                 kept[context] = direct, rest
+        if len(kept) == shorter:
+            break
     return {
-        i: sum(math.log10(chance(tuple(s[max(0, j - most) : j]), s[j]) / chance((), s[j])) for j in range(1, len(s)))
+        i: sum(math.log10(chance(tuple(s[max(0, j - k) : j]), s[j]) / chance((), s[j])) for j in range(1, len(s)))
         for i, s in streams.items()
-    }
+    }, k - 1
 
 
 def test_rare_repeats_count_in_a_large_corpus(spark):
@@ -222,9 +224,13 @@ def test_rare_repeats_count_in_a_large_corpus(spark):
     assert found[0].score > found[0].base_score / 10
 
 
-def test_context_gains_equal_plain_counting(docs, texts):
-    expected = tree_gain(texts, {i for i in texts if i % 5 == 1}, suffix_tree_lm.CONTEXT_WORDS)
+def test_context_gains_equal_plain_counting(spark):
+    """The made-up passages differ in a word that only the third word before it tells."""
+    texts = dict(enumerate([*made_up_texts(), *(f"{x} came the {x}{x}" for x in "pqrs" * 10)]))
+    expected, longest = tree_gain(texts, {i for i in texts if i % 5 == 1})
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
     found = by_id(suffix_tree_lm.score_texts(docs, F.col("doc_id") % 5 == 1))
+    assert longest > 2
     assert {i: r.score - r.base_score for i, r in found.items()} == pytest.approx(expected, abs=1e-6)
 
 
