@@ -32,28 +32,37 @@ def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
         yield np.unique(values[start:end])
 
 
+def class_bits(percent: int) -> int:
+    """Bits that tell apart the classes of set sizes which a set can share with similar ones."""
+    if not 1 <= percent <= 100:
+        raise ValueError(f"percent must be from 1 to 100, not {percent}")
+    return max(1, int(np.ceil(np.log(100 / percent) / np.log(SIZE_STEP) + 1e-6)).bit_length())
+
+
 def part_keys(grams: np.ndarray, percent: int) -> tuple[np.ndarray, list[int]]:
     """Keys of the parts of a set, and how many parts more than one it shares with any similar set.
 
-    A set may therefore leave out so many parts and still meet every similar set. Up to two classes of set sizes
-    have parts of their own; the last bit of a key, and the place of the number to spare, tell them apart.
+    A set may therefore leave out so many parts and still meet every similar set. There are parts for
+    each class of set sizes from its own to that of the largest similar set; the last bits of a key, and the place
+    of the number to spare, tell them apart.
     """
     size = len(grams)
     level = int(np.floor(np.log(size) / np.log(SIZE_STEP) + 1e-9))
     levels = [level]
-    if size * 100 >= SIZE_STEP ** (level + 1) * percent - 100:  # a similar set may lie in the next class
-        levels.append(level + 1)
-    keys, spares = [], [0, 0]
+    while size * 100 >= SIZE_STEP ** (levels[-1] + 1) * percent * (1 - 1e-6):  # a similar set may lie in the next class
+        levels.append(levels[-1] + 1)
+    last = (1 << class_bits(percent)) - 1
+    keys, spares = [], [0] * (last + 1)
     for k in levels:
         differences = int(2 * SIZE_STEP ** (k + 1) * (100 - percent) / (100 + percent))
-        spares[k & 1] = 4 + differences // 5
-        parts = differences + 1 + spares[k & 1]
+        spares[k & last] = 4 + differences // 5
+        parts = differences + 1 + spares[k & last]
         edges = (np.arange(1, parts, dtype=np.float64) * (2.0**64 / parts)).astype(np.uint64)
         cuts = np.concatenate(([0], np.searchsorted(grams, edges), [size]))
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(grams + np.uint64(1)), dtype=np.uint64)))
         labels = np.arange(parts, dtype=np.uint64) + np.uint64(k << 32)
         own = mix((sums[cuts[1:]] - sums[cuts[:-1]]) ^ mix(labels))
-        keys.append((own & ~np.uint64(1)) | np.uint64(k & 1))
+        keys.append((own & ~np.uint64(last)) | np.uint64(k & last))
     return np.concatenate(keys).view(np.int64), spares
 
 
@@ -66,7 +75,7 @@ def _profiles(n: int, percent: int):
                     sizes.append(len(grams))
                     prints.append(int(mix(grams).sum(dtype=np.uint64).view(np.int64)) if len(grams) else 0)
                     checks.append(int(np.bitwise_xor.reduce(mix(grams ^ np.uint64(0x5DEECE66D))).view(np.int64)) if len(grams) else 0)
-                    own, spare = part_keys(grams, percent) if len(grams) else (np.zeros(0, np.int64), [0, 0])
+                    own, spare = part_keys(grams, percent) if len(grams) else (np.zeros(0, np.int64), [])
                     keys.append(own)
                     spares.append(spare)
                 offsets = np.concatenate(([0], np.cumsum([len(k) for k in keys]))).astype(np.int32)
@@ -136,7 +145,8 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
 
     Equal sets are merged first, so exact copies cost one row each. A block of candidates with more than
     ``TILE_DOCS`` documents is dealt out as pairs of tiles, which many tasks share; only links that join
-    two groups are returned from a tile, never all pairs.
+    two groups are returned from a tile, never all pairs. Any ``percent`` from 1 to 100 is exact; the lower it is, the
+    more documents of similar size share a block and are compared.
 
     Returns ``doc_id, n_shingles, component_id``: the size of the set and the smallest id reachable by links.
     """
@@ -149,7 +159,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
 
     first_ids = broadcast_if_small(classes.select(F.col("first_id").alias("doc_id")), SENT_ROWS)
     firsts = profiles.join(first_ids, "doc_id", "left_semi")
-    size_class = F.col("key").bitwiseAND(1).cast("int")
+    size_class = F.col("key").bitwiseAND((1 << class_bits(percent)) - 1).cast("int")
     keyed = firsts.select("doc_id", "spares", F.explode("keys").alias("key"))
     keyed = keyed.select("doc_id", "key", F.get("spares", size_class).alias("spare"))
     shared = written(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "shared-parts")
