@@ -8,14 +8,14 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pegwatch.llm.tables import written
 
 FIT_ROWS = 5_000  # documents to learn from, at most about so many for each language
-MODEL_WORDS = 100_000  # most frequent words kept
-MODEL_GRAMS = 100_000  # most frequent character n-grams kept
+MODEL_WORDS = 100_000  # most frequent words kept of each language
+MODEL_GRAMS = 100_000  # most frequent character n-grams kept of each language
 LONGEST_GRAM = 4
 UNKNOWN = "und"
 _WORDS = regex.compile(r"\p{L}+")
@@ -65,7 +65,8 @@ def fit(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> LanguageModel:
     """Learn from ``doc_id, text, lang`` rows; rows without a language are ignored.
 
     At most about ``fit_rows`` documents of each language are used, chosen by a hash of their id, whole texts
-    each. The model keeps ``MODEL_WORDS`` words and ``MODEL_GRAMS`` n-grams, which bounds what is sent to the tasks.
+    each. The model keeps the ``MODEL_WORDS`` most frequent words and ``MODEL_GRAMS`` n-grams of each language, so that a
+    language with many documents can't push out another's.
     """
     rows = labelled.where("lang IS NOT NULL").select("doc_id", "text", "lang")
     sizes = rows.groupBy("lang").agg(F.count("*").alias("docs"))
@@ -77,7 +78,7 @@ def fit(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> LanguageModel:
     framed = F.concat(F.lit(" "), "key", F.lit(" "))
     length = F.char_length(framed)
     grams = [
-        F.transform(F.sequence(F.lit(1), length - n + 1), lambda i, n=n: F.substring(framed, i, F.lit(n)))
+        F.transform(F.sequence(F.lit(1), length - n + 1), lambda i: F.substring(framed, i, F.lit(n)))
         for n in range(1, LONGEST_GRAM)
     ]
     longest = F.when(
@@ -85,14 +86,15 @@ def fit(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> LanguageModel:
         F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), length - LONGEST_GRAM + 1)), lambda i: F.substring(framed, i, F.lit(LONGEST_GRAM))),
     ).otherwise(F.array().cast("array<string>"))
     grams = words.select("lang", "n", F.explode(F.concat(*grams, longest)).alias("key"))
+    grams = written(grams.groupBy("lang", "key").agg(F.sum("n").alias("n")), "language-grams")
 
     def top(counts: DataFrame, most: int) -> dict[str, list[int]]:
-        wide = counts.groupBy("key").agg(
-            *(F.sum(F.when(F.col("lang") == name, F.col("n")).otherwise(0)).alias(f"n{i}") for i, name in enumerate(languages)),
-            F.sum("n").alias("total"),
+        rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "key"))
+        kept = counts.withColumn("rank", rank).where(F.col("rank") <= most).select("key").distinct()
+        wide = counts.join(kept, "key", "left_semi").groupBy("key").agg(
+            *(F.sum(F.when(F.col("lang") == name, F.col("n")).otherwise(0)).alias(f"n{i}") for i, name in enumerate(languages))
         )
-        kept = wide.orderBy(F.desc("total"), "key").limit(most).drop("total")
-        return {r[0]: list(r[1:]) for r in kept.collect()}
+        return {r[0]: list(r[1:]) for r in wide.orderBy("key").collect()}
 
     return LanguageModel(languages, top(words, MODEL_WORDS), top(grams, MODEL_GRAMS)) if languages else LanguageModel([], {}, {})
 
