@@ -21,10 +21,40 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, _PARTS, 2), F.lit(""))
 
 
+def _without_dots(path: Column) -> Column:
+    """Apply the ``.`` and ``..`` segments of a path that begins with ``/``."""
+    parts = F.split(F.regexp_replace(path, r"/(\.\.?)$", "/$1/"), "/")
+    kept = F.aggregate(
+        F.slice(parts, 2, F.size(parts)),
+        F.array().cast("array<string>"),
+        lambda done, part: F.when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .when(part == ".", done)
+        .otherwise(F.concat(done, F.array(part))),
+    )
+    return F.when(path.rlike(r"/\.\.?(/|$)"), F.concat(F.lit("/"), F.array_join(kept, "/"))).otherwise(path)
+
+
+def resolved_url(page: Column, target: Column) -> Column:
+    """The absolute URL that a link on a page means; null for an empty one and where the page's URL has no host."""
+    site = F.regexp_extract(page, r"^[^/?#]*://[^/?#]*", 0)
+    path = F.regexp_extract(page, _PARTS, 2)
+    folder = F.concat(F.lit("/"), F.regexp_extract(path, r"(?s)^/(.*/)?", 1))
+    own = F.regexp_extract(target, r"(?s)^[^?#]*", 0)
+    rest = F.regexp_extract(target, r"(?s)[?#].*$", 0)
+    return (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+        .when((site == "") | (target == ""), F.lit(None))
+        .when(target.startswith("//"), F.concat(F.regexp_extract(site, r"^[^:]*:", 0), target))
+        .when(target.startswith("#"), F.concat(F.regexp_extract(page, r"(?s)^[^#]*", 0), target))
+        .when(own == "", F.concat(site, path, rest))
+        .otherwise(F.concat(site, _without_dots(F.when(own.startswith("/"), own).otherwise(F.concat(folder, own))), rest))
+    )
+
+
 def declared_links(pages: DataFrame) -> DataFrame:
     """Canonical links and refresh redirects that the pages' HTML declares: ``from_url, to_url``.
 
-    Absolute targets and those that begin with ``/`` are read; pages without one give no row.
+    Relative targets are resolved against the page's URL; pages without a target give no row.
     """
     canonical = F.regexp_extract("html", r"""(?is)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>""", 0)
     refresh = F.regexp_extract("html", r"""(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*>""", 0)
@@ -33,9 +63,7 @@ def declared_links(pages: DataFrame) -> DataFrame:
         F.regexp_extract(refresh, r"""(?is)\burl\s*=\s*["']?([^"'\s>]+)""", 1),
     )
     rows = pages.select(F.col("url").alias("from_url"), F.explode(targets).alias("to"))
-    site = F.regexp_extract("from_url", r"^[^/?#]*://[^/?#]*", 0)
-    target = F.when(F.col("to").startswith("/"), F.concat(site, "to")).otherwise(F.col("to"))
-    return rows.select("from_url", target.alias("to_url")).where("from_url IS NOT NULL AND to_url LIKE '%://%'")
+    return rows.select("from_url", resolved_url(F.col("from_url"), F.col("to")).alias("to_url")).where("from_url IS NOT NULL AND to_url LIKE '%://%'")
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
