@@ -74,6 +74,9 @@ PEG_CANDIDATE_BAND = (0.95, 1.05)
 # Relative change between consecutive snapshots of an asset that is reported as a price jump.
 PRICE_JUMP_RATIO = 0.5
 
+# Share of price times supply by which a reported market cap may differ from it.
+CAP_TOLERANCE = 0.01
+
 # History window of the price drill-down.
 HISTORY_DAYS = 7
 
