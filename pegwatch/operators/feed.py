@@ -30,9 +30,13 @@ def validate_pages(pages: DataFrame) -> DataFrame:
     objects (error responses), truncated text, HTML and blank bodies are
     invalid, and so is an array with anything after it. ``json_array_length`` is null
     for what is not an array and reads no further than its end, so the body is
-    also put inside another array, where it must be the only element.
+    also put inside another array with its own hash behind it. The hash is the
+    second element only if the body is one whole value: a stray bracket would
+    close the outer array before it.
     """
-    alone = F.json_array_length(F.concat(F.lit("["), trimmed_body(), F.lit("]"))) == 1
+    seal = F.xxhash64("body").cast("string")
+    sealed = F.concat(F.lit("["), trimmed_body(), F.lit(","), seal, F.lit("]"))
+    alone = F.get_json_object(sealed, "$[1]") == seal
     n = F.when(alone, F.json_array_length(trimmed_body()))
     status = (
         F.when(n > 0, F.lit(rules.PAGE_OK))
@@ -66,18 +70,15 @@ def parse_pages(pages: DataFrame, keep_landing: bool = False) -> DataFrame:
         "fetched_at", "page_no", "landed_at", "page_id",
         F.xxhash64("body").alias("body_hash"),
         trimmed_body().alias("text"),
-    ).withColumn("typed", F.from_json("text", schemas.FEED_PAGE_PARSED, NUMBERS_ONLY))
-    # Fast path: a page of objects parses in one pass.
-    fast = ok.filter(F.col("typed").isNotNull()).select(*meta, F.posexplode("typed").alias("seq", "obj"))
-    # A page that mixes objects with other values does not parse as a whole; its
-    # elements are split as raw JSON text and only the objects are parsed.
-    elements = ok.filter(F.col("typed").isNull()).select(
-        *meta, F.posexplode(F.from_json("text", "array<string>")).alias("seq", "element")
     )
-    slow = elements.filter(F.ltrim(F.col("element")).startswith("{")).select(
-        *meta, "seq", F.from_json("element", schemas.FEED_OBJECT_PARSED, NUMBERS_ONLY).alias("obj")
+    # A page that mixes objects with other values does not parse as a whole; its elements
+    # are then split as raw JSON text, and only the objects are parsed.
+    typed = F.from_json("text", schemas.FEED_PAGE_PARSED, NUMBERS_ONLY)
+    mixed = F.transform(
+        F.from_json("text", "array<string>"),
+        lambda e: F.when(F.ltrim(e).startswith("{"), F.from_json(e, schemas.FEED_OBJECT_PARSED, NUMBERS_ONLY)),
     )
-    exploded = fast.unionByName(slow).filter(F.col("obj").isNotNull())
+    exploded = ok.select(*meta, F.posexplode(F.coalesce(typed, mixed)).alias("seq", "obj")).filter(F.col("obj").isNotNull())
     fields = [
         _text(F.col("obj." + f.name)).alias(f.name) if f.name in schemas.FEED_TEXT_FIELDS else F.col("obj." + f.name)
         for f in schemas.FEED_OBJECT.fields

@@ -101,25 +101,15 @@ def first_records(incoming: DataFrame, order: list[str] = ORDER) -> DataFrame:
     return first.select(*KEY, *[F.col("w." + c).alias(c) for c in list(order) + values])
 
 
-def stored_keys_near(existing: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Keys of the stored history restricted to the dates the incoming rows cover.
-
-    The semi-join on ``snapshot_date`` against the few incoming dates lets
-    dynamic partition pruning skip every other date folder of the history.
-    """
-    dates = incoming.select(F.to_date("snapshot_timestamp").alias("snapshot_date")).distinct()
-    keys = existing.select(*KEY).withColumn("snapshot_date", F.to_date("snapshot_timestamp"))
-    return keys.join(F.broadcast(dates), "snapshot_date", "left_semi").select(*KEY)
-
-
 def new_snapshots(existing: DataFrame, incoming: DataFrame, keep_origin: bool = False,
                   order: list[str] = ORDER) -> DataFrame:
     """Incoming snapshots whose (coin_id, hour) key is not stored; first write in ``order`` wins.
 
+    ``existing`` should be limited to the hours that ``incoming`` can hold, which prunes the read of the history.
     With ``keep_origin`` the winning record's ``order`` columns are kept.
     """
     first = first_records(incoming, order)
-    fresh = first.join(stored_keys_near(existing, incoming), KEY, "left_anti")
+    fresh = first.join(existing.select(*KEY), KEY, "left_anti")
     cols = schemas.SNAPSHOT_COLUMNS + (list(order) if keep_origin else [])
     return fresh.select(*cols)
 
@@ -134,12 +124,8 @@ def dropped_snapshots(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     first = first_records(incoming).select(
         *KEY, *[F.col(c).alias("w_" + c) for c in ORDER], F.col("price_usd").alias("w_price")
     )
-    stored = stored_keys_near(existing, incoming)
-    stored_prices = (
-        existing.select(*KEY, F.col("price_usd").alias("s_price"), F.lit(True).alias("s_found"))
-        .join(stored, KEY, "left_semi")
-        .dropDuplicates(KEY)
-    )
+    stored_prices = existing.select(*KEY, F.col("price_usd").alias("s_price"), F.lit(True).alias("s_found"))
+    stored_prices = stored_prices.dropDuplicates(KEY)
     rec = incoming.join(first, KEY, "inner").join(stored_prices, KEY, "left")
     is_winner = (
         (F.col("fetched_at") == F.col("w_fetched_at"))

@@ -11,6 +11,8 @@ from __future__ import annotations
 import logging
 import time
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,9 +23,10 @@ from pegwatch import rules, schemas
 from pegwatch.operators import clean as K
 from pegwatch.operators import feed as P
 from pegwatch.operators import merge as M
-from pegwatch.session import checkpointed, utc_time, work_dir
+from pegwatch.session import utc_time, work_dir
 from pegwatch.sources.store import MarketStore
 from pegwatch.sources.tables import read_tables, table_path
+from pegwatch.sources.upkeep import maintain
 
 log = logging.getLogger(__name__)
 
@@ -98,6 +101,18 @@ def batch_record_counts(stored_snapshots: DataFrame, pages: DataFrame) -> DataFr
     return out.select("fetched_at", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
 
 
+def not_stored(store: MarketStore, table: str, rows: DataFrame, batch_times: list) -> DataFrame:
+    """The rows that a quarantine table does not hold yet, so that a replay adds none.
+
+    Only stored rows of the same fetch times are read.
+    """
+    columns = [c for c in store.schemas[table].fieldNames() if c != "body"]  # a page's id stands for its body
+    held = store.read(table).where(F.col("fetched_at").between(min(batch_times), max(batch_times)))
+    held = held.select(*[F.col(c).alias("_" + c) for c in columns]).distinct()
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col("_" + c)) for c in columns])
+    return rows.select(*store.schemas[table].fieldNames()).join(held, same, "left_anti")
+
+
 @dataclass
 class IngestResult:
     """What one ingest run wrote: its ledger rows and inserted count per batch."""
@@ -124,7 +139,7 @@ def merge_batch(store: MarketStore, valid: DataFrame, batch_times: list) -> dict
     Writes the new dimension as a new version, then appends the snapshots
     whose key is new. The stored history is read only for the hours the
     batches can touch (their fetch hours), which prunes date folders. The
-    inserted rows are checkpointed, then appended and counted per batch, so the
+    inserted rows are written, then appended and counted per batch, so the
     count never depends on the history as it is after the append. A replay
     reports 0.
 
@@ -137,13 +152,16 @@ def merge_batch(store: MarketStore, valid: DataFrame, batch_times: list) -> dict
     hi = max(batch_times)
     existing = store.read_snapshots_between(lo, hi)
     inserted = M.new_snapshots(existing, incoming, keep_origin=True)
-    inserted = checkpointed(inserted)
+    # Written to a folder that upkeep removes later: the count must not depend on the history after the append.
+    work = store.new_folder(f"{store.root}/work/inserted")
+    inserted.write.parquet(work)
+    inserted = store.spark.read.schema(inserted.schema).parquet(work)
     store.append("price_snapshots", inserted)
     counts = inserted.groupBy("fetched_at").agg(F.count(F.lit(1)).alias("n")).collect()
     return dict.fromkeys(batch_times, 0) | {utc_time(r.fetched_at): r.n for r in counts}
 
 
-def ingest_pages(store: MarketStore, pages: DataFrame) -> IngestResult:
+def ingest_pages(store: MarketStore, pages: DataFrame, one_by_one: bool = False) -> IngestResult:
     """Validate, clean and merge landed ``pages`` into ``store``; append the ledger.
 
     Steps, in write order: quarantine non-ok pages and rejected records;
@@ -152,7 +170,9 @@ def ingest_pages(store: MarketStore, pages: DataFrame) -> IngestResult:
     Parsed records are a pure function of the immutable pages and the stored
     history is read through a fixed file listing, so a task retried after a
     lost executor recomputes exactly the same rows. A failure is logged for
-    every batch of the run, then raised. Replaying pages inserts nothing.
+    every batch of the run, then raised. Replaying pages inserts nothing. With
+    ``one_by_one`` each batch is merged into the state that the one before it
+    left, as successive hourly runs do; the tables end up the same.
 
     Only one outcome row per batch (a handful of counts) comes to the driver.
     """
@@ -164,14 +184,18 @@ def ingest_pages(store: MarketStore, pages: DataFrame) -> IngestResult:
     records = None
     try:
         if any(r.ok_pages < r.empty_pages + r.invalid_pages + r.ok_pages for r in outcomes):
-            store.append("quarantined_pages", P.validate_pages(pages).filter(F.col("status") != rules.PAGE_OK))
+            bad = P.validate_pages(pages).filter(F.col("status") != rules.PAGE_OK)
+            store.append("quarantined_pages", not_stored(store, "quarantined_pages", bad, batch_times))
         # Parsed once and kept for its three consumers; a lost partition is
         # re-parsed from the immutable pages, giving the same records.
         records = feed_records(pages).persist(StorageLevel.MEMORY_AND_DISK)
-        store.append("rejected_records", records.filter(F.col("reason").isNotNull()))
+        rejected = records.filter(F.col("reason").isNotNull())
+        store.append("rejected_records", not_stored(store, "rejected_records", rejected, batch_times))
         if any(r.ok_pages > 0 for r in outcomes):
             valid = records.filter(F.col("reason").isNull()).drop("reason")
-            inserted = merge_batch(store, valid, batch_times)
+            for times in [[t] for t in batch_times] if one_by_one else [batch_times]:
+                batches = valid.filter(F.col("fetched_at") == F.lit(times[0])) if one_by_one else valid
+                inserted |= merge_batch(store, batches, times)
         error = None
     except Exception as exc:
         error = exc
@@ -212,6 +236,18 @@ def hourly_ingest(spark: SparkSession, root: str) -> DataFrame:
     return store.read("price_snapshots").select(*schemas.SNAPSHOT_COLUMNS)
 
 
+def store_maintenance(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest batch by batch, as an hourly job does, then merge the small files and remove what is superseded.
+
+    Returns the price history as read afterwards: the rows that :func:`hourly_ingest` gives.
+    """
+    store = store_for(spark, root, "store-maintenance")
+    ingest_pages(store, _pages(spark, root), one_by_one=True)
+    left = maintain(store)
+    log.info("upkeep of %s: %d superseded folders of earlier processes are left", store.root, len(left))
+    return store.read("price_snapshots").select(*schemas.SNAPSHOT_COLUMNS)
+
+
 def ingest_ledger_rows(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the pages and return the ledger rows the run appended."""
     store = store_for(spark, root, "ingest-ledger")
@@ -226,14 +262,7 @@ def ordered_batch_ingest(spark: SparkSession, root: str) -> DataFrame:
     value per fetch, comes to the driver.
     """
     store = store_for(spark, root, "ordered-ingest")
-    pages = _pages(spark, root)
-    # Valid records are parsed once and kept for the whole fold; a lost partition
-    # is re-parsed from the immutable pages.
-    valid = feed_records(pages).filter(F.col("reason").isNull()).drop("reason").persist(StorageLevel.MEMORY_AND_DISK)
-    times = [utc_time(r.fetched_at) for r in valid.select("fetched_at").distinct().orderBy("fetched_at").collect()]
-    for fetched_at in times:
-        merge_batch(store, valid.filter(F.col("fetched_at") == F.lit(fetched_at)), [fetched_at])
-    valid.unpersist()
+    ingest_pages(store, _pages(spark, root), one_by_one=True)
     return store.read("coins")
 
 

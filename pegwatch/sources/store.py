@@ -8,8 +8,11 @@ Plain Parquet has no transactions, so the store follows two rules:
   written, so a reader never sees a half-written version and a writer never
   overwrites the version it reads.
 * Tables that only grow (``price_snapshots``, ``pipeline_runs`` and the
-  quarantine tables) are appended to one folder; the price history is
+  quarantine tables) are appended to one open folder; the price history is
   partitioned by ``snapshot_date`` so that reads of recent hours prune folders.
+  They also have parts: whole folders that count from the moment the catalog
+  lists them. Rows that must arrive once, however often their step is repeated,
+  are added as parts with a key, and upkeep moves appended rows into parts.
 
 A table may also start from an existing read-only table ("base"), such as an
 imported history; reads then return the base plus everything appended since.
@@ -19,10 +22,15 @@ One writer at a time is assumed.
 from __future__ import annotations
 
 import datetime as dt
+import re
+import uuid
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from pegwatch import schemas
 from pegwatch.session import require_utc, utc_time
@@ -67,13 +75,46 @@ REJECTED_RECORDS = T.StructType(
     ]
 )
 
+PAGE_RUNS = T.StructType(
+    [T.StructField("page_id", T.LongType()), T.StructField("landed_at", T.TimestampType()), *schemas.RUNS.fields[1:]]
+)
+QUALITY_ALERTS = T.StructType(
+    [
+        T.StructField("coin_id", T.StringType()),
+        T.StructField("snapshot_timestamp", T.TimestampType()),
+        T.StructField("flag", T.StringType()),
+        T.StructField("change", T.StringType()),
+        T.StructField("page_id", T.LongType()),
+        T.StructField("price_usd", T.DoubleType()),
+        T.StructField("market_cap", T.DoubleType()),
+        T.StructField("volume_24h", T.DoubleType()),
+    ]
+)
+
 STORE_SCHEMAS = {
     **schemas.TABLES,
+    "page_runs": PAGE_RUNS,
+    "quality_alerts": QUALITY_ALERTS,
     "quarantined_pages": QUARANTINED_PAGES,
     "rejected_records": REJECTED_RECORDS,
 }
 
 
+# Tables whose parts only serve the step that wrote them.
+JOURNALS = {"stream_inserts"}
+
+
+def step_of(path: str) -> str:
+    """The key of the step that wrote a version, or an empty text."""
+    return path.rsplit("/", 1)[-1].partition("-")[2].rpartition("-")[0]
+
+
+def part_date(path: str) -> str | None:
+    """The snapshot date that a part of the price history covers, as text."""
+    found = re.search(r"/snapshot_date=([^/]+)$", path)
+    return found and found[1]
+
+
 class MarketStore:
     """Stored market tables below ``root``."""
 
@@ -83,6 +124,7 @@ class MarketStore:
         self.root = root.rstrip("/")
         self.schemas = {**STORE_SCHEMAS, **(extra_schemas or {})}
         self._catalog_rows: list | None = None
+        self.made: set[str] = set()  # folders that this object began to write
 
     # catalog -----------------------------------------------------------------
     @property
@@ -91,10 +133,11 @@ class MarketStore:
 
     def _catalog(self) -> list:
         if self._catalog_rows is None:
+            reader = self.spark.read.schema(CATALOG).option("recursiveFileLookup", "true")
             try:
-                self._catalog_rows = (
-                    self.spark.read.schema(CATALOG).parquet(self.catalog_path).collect()
-                )
+                # Upkeep repeats rows while it merges commits, so equal ones count once.
+                rows = dict.fromkeys(reader.parquet(self.catalog_path).collect())
+                self._catalog_rows = [Row(**r.asDict() | {"committed_at": utc_time(r.committed_at)}) for r in rows]
             except Exception as exc:  # no catalog yet: an empty store
                 if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                     raise
@@ -102,17 +145,30 @@ class MarketStore:
         return self._catalog_rows
 
     def _commit(self, table: str, kind: str, version: int, path: str) -> None:
-        row = (table, kind, version, path, dt.datetime.now(dt.timezone.utc))
-        frame = self.spark.range(1).select(
-            F.lit(table).alias("table_name"),
-            F.lit(kind).alias("kind"),
-            F.lit(version).cast("long").alias("version"),
-            F.lit(path).alias("path"),
-            F.lit(row[4]).cast("timestamp").alias("committed_at"),
-        )
-        frame.coalesce(1).write.mode("append").parquet(self.catalog_path)
+        self.commit_all([(table, kind, version, path)])
+
+    def commit_all(self, entries: list[tuple[str, str, int, str]]) -> None:
+        """List ``table, kind, version, path`` entries in the catalog: all of them or, if interrupted, none."""
+        now = dt.datetime.now(dt.timezone.utc)
+        self._write_commit([Row(**dict(zip(CATALOG.fieldNames(), (*entry, now)))) for entry in entries])
+
+    def _write_commit(self, rows: list) -> None:
+        table = pa.Table.from_pylist([r.asDict() for r in rows], to_arrow_schema(CATALOG))
+        frame = self.spark.createDataFrame(table, CATALOG)
+        frame.coalesce(1).write.parquet(self.new_folder(f"{self.catalog_path}/commit"))
         if self._catalog_rows is not None:
-            self._catalog_rows = self._catalog_rows + [Row(**dict(zip(CATALOG.fieldNames(), row)))]
+            self._catalog_rows = self._catalog_rows + rows
+
+    def file_system(self, path: str):
+        """The file system of ``path`` and the path as it takes it."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def new_folder(self, prefix: str) -> str:
+        """A path that no earlier attempt used, noted as made by this object."""
+        path = f"{prefix}-{uuid.uuid4().hex[:12]}"
+        self.made.add(path)
+        return path
 
     def _entries(self, table: str, kind: str) -> list:
         return [r for r in self._catalog() if r.table_name == table and r.kind == kind]
@@ -131,10 +187,7 @@ class MarketStore:
 
     def attach_all(self, paths: dict[str, str]) -> "MarketStore":
         """Attach several base tables with one catalog write."""
-        now = dt.datetime.now(dt.timezone.utc)
-        rows = [(table, "base", 0, path, now) for table, path in paths.items()]
-        self.spark.createDataFrame(rows, CATALOG).coalesce(1).write.mode("append").parquet(self.catalog_path)
-        self._catalog_rows = None
+        self.commit_all([(table, "base", 0, path) for table, path in paths.items()])
         return self
 
     def refresh(self) -> None:
@@ -152,52 +205,55 @@ class MarketStore:
         folders of the appended price history.
         """
         schema = self.schemas[table]
-        if table in APPENDED:
-            parts = [self._read_path(table, r.path) for r in self._entries(table, "base")]
-            if self._entries(table, "append"):
-                if APPENDED[table] == "snapshot_date":
-                    appended = self.spark.read.schema(
-                        T.StructType(schema.fields + [T.StructField("snapshot_date", T.DateType())])
-                    ).parquet(self.table_dir(table))
-                    if date_range is not None:
-                        appended = appended.filter(F.col("snapshot_date").between(*date_range))
-                    parts.append(appended.select(*schema.fieldNames()))
-                else:
-                    parts.append(self._read_path(table, self.table_dir(table)))
-            if not parts:
-                return self.spark.createDataFrame([], schema)
-            out = parts[0]
-            for part in parts[1:]:
-                out = out.unionByName(part)
-            return out
+        if table in APPENDED or self._entries(table, "part"):
+            frames = [self._read_path(table, r.path) for r in self._entries(table, "base")]
+            frames += self._appended_frames(table, date_range)
+            return reduce(DataFrame.unionByName, frames) if frames else self.spark.createDataFrame([], schema)
         versions = self._entries(table, "version")
         if versions:
             newest = max(versions, key=lambda r: r.version)
             return self._read_path(table, newest.path)
+        return self._read_base(table)
+
+    def _read_base(self, table: str) -> DataFrame:
         bases = self._entries(table, "base")
         if bases:
             return self._read_path(table, bases[-1].path)
-        return self.spark.createDataFrame([], schema)
+        return self.spark.createDataFrame([], self.schemas[table])
 
     def read_appended(self, table: str) -> DataFrame:
         """Only the rows appended through this store, without the attached base."""
-        schema = self.schemas[table]
-        if not self._entries(table, "append"):
-            return self.spark.createDataFrame([], schema)
-        if APPENDED[table] == "snapshot_date":
-            full = T.StructType(schema.fields + [T.StructField("snapshot_date", T.DateType())])
-            return self.spark.read.schema(full).parquet(self.table_dir(table)).select(*schema.fieldNames())
-        return self._read_path(table, self.table_dir(table))
-
-    def read_version(self, table: str, version: int) -> DataFrame:
-        """A committed version of a replaced table; version 0 is its base, or empty."""
-        if version > 0:
-            path = next(r.path for r in self._entries(table, "version") if r.version == version)
-            return self._read_path(table, path)
-        bases = self._entries(table, "base")
-        if bases:
-            return self._read_path(table, bases[-1].path)
-        return self.spark.createDataFrame([], self.schemas[table])
+        frames = self._appended_frames(table)
+        return reduce(DataFrame.unionByName, frames) if frames else self.spark.createDataFrame([], self.schemas[table])
+
+    def _appended_frames(self, table: str, date_range: tuple | None = None) -> list[DataFrame]:
+        """What the open folder and the parts of ``table`` hold, within the dates."""
+        frames, schema = [], self.schemas[table]
+        path = self.open_folder(table)
+        if path and APPENDED.get(table) == "snapshot_date":
+            dated = T.StructType(schema.fields + [T.StructField("snapshot_date", T.DateType())])
+            rows = self.spark.read.schema(dated).parquet(path)
+            if date_range is not None:
+                rows = rows.filter(F.col("snapshot_date").between(*date_range))
+            frames.append(rows.select(*schema.fieldNames()))
+        elif path:
+            frames.append(self._read_path(table, path))
+        parts = self.parts(table)
+        if date_range is not None:
+            first, last = (str(day) for day in date_range)
+            parts = [p for p in parts if not part_date(p) or first <= part_date(p) <= last]
+        if parts:
+            frames.append(self.spark.read.schema(schema).parquet(*parts))
+        return frames
+
+    def open_folder(self, table: str) -> str | None:
+        """The folder that appends to ``table`` go to now."""
+        opened = self._entries(table, "append")
+        return max(opened, key=lambda r: r.version).path if opened else None
+
+    def parts(self, table: str) -> list[str]:
+        gone = {r.path for r in self._entries(table, "gone")}
+        return [r.path for r in self._entries(table, "part") if r.path not in gone]
 
     def read_snapshots_between(self, start, end) -> DataFrame:
         """Price history rows with ``start <= snapshot_timestamp <= end``.
@@ -210,14 +266,43 @@ class MarketStore:
         return snaps.filter(F.col("snapshot_timestamp").between(start, end))
 
     # writes ------------------------------------------------------------------
-    def write_version(self, table: str, df: DataFrame) -> int:
-        """Write ``df`` as the next version of a replaced table and commit it."""
+    def write_version(self, table: str, df: DataFrame, key: str = "") -> int:
+        """Write ``df`` as the next version of a replaced table and commit it.
+
+        ``key`` names the step that wrote it, so that a repeat finds the state it began with.
+        """
         version = self.latest_version(table) + 1
-        path = f"{self.table_dir(table)}/v{version:06d}"
-        df.select(*self.schemas[table].fieldNames()).write.mode("errorifexists").parquet(path)
+        path = self.new_folder(f"{self.table_dir(table)}/v{version:06d}-{key}")
+        df.select(*self.schemas[table].fieldNames()).write.parquet(path)
         self._commit(table, "version", version, path)
         return version
 
+    def state_before(self, table: str, key: str) -> DataFrame | None:
+        """The newest version of ``table`` that the step ``key`` did not write itself, if there is one."""
+        earlier = [r for r in self._entries(table, "version") if step_of(r.path) != key]
+        return self._read_path(table, max(earlier, key=lambda r: r.version).path) if earlier else None
+
+    def read_before(self, table: str, key: str) -> DataFrame:
+        """A replaced table as it was when the step ``key`` began."""
+        state = self.state_before(table, key)
+        return self._read_base(table) if state is None else state
+
+    def append_once(self, frames: dict[str, DataFrame], key: str) -> dict[str, DataFrame]:
+        """Add rows to several tables in one commit, unless the step ``key`` already did; return the rows as written.
+
+        A frame may have columns beyond those of its table: they are kept in the part and returned.
+        """
+        done = {t: [r.path for r in self._entries(t, "part") if f"/{key}-" in r.path] for t in frames}
+        fresh = {t: self.new_folder(f"{self.table_dir(t)}.parts/{key}") for t in frames if not done[t]}
+        for table, path in fresh.items():
+            frames[table].write.parquet(path)
+        if fresh:
+            self.commit_all([(table, "part", 0, path) for table, path in fresh.items()])
+        return {t: self.spark.read.schema(df.schema).parquet(*(done[t] or [fresh[t]])) for t, df in frames.items()}
+
+    def has_once(self, table: str, key: str) -> bool:
+        return any(f"/{key}-" in r.path for r in self._entries(table, "part"))
+
     def append(self, table: str, df: DataFrame, observation=None) -> None:
         """Append ``df`` to a growing table; ``observation`` collects metrics of the write."""
         columns = self.schemas[table].fieldNames()
@@ -234,10 +319,15 @@ class MarketStore:
         writer = observed.select(*columns).write.mode("append")
         if partition:
             writer = writer.partitionBy(partition)
-        if not self._entries(table, "append"):
-            # The folder is registered, empty, before it gets its first rows. A run that dies after that
+        if self.open_folder(table) is None:
+            # Open folders are listed, empty, before they get their first rows. A run that dies after such a
             # write is then seen by the next one, which would otherwise append the same rows again.
-            empty = observed.sparkSession.createDataFrame([], observed.select(*columns).schema).write.mode("append")
-            (empty.partitionBy(partition) if partition else empty).parquet(self.table_dir(table))
-            self._commit(table, "append", 0, self.table_dir(table))
-        writer.parquet(self.table_dir(table))
+            self.commit_all([self.opened(t) for t in APPENDED if self.open_folder(t) is None])
+        writer.parquet(self.open_folder(table))
+
+    def opened(self, table: str, version: int = 0) -> tuple[str, str, int, str]:
+        """A new, empty folder for appends to ``table``, as the catalog entry that puts it to use."""
+        path = self.new_folder(f"{self.table_dir(table)}/open")
+        files, folder = self.file_system(path)
+        files.mkdirs(folder)
+        return table, "append", version, path

@@ -114,13 +114,13 @@ def test_streaming_classification_equals_refresh_after_every_page(spark):
     frame = spark.createDataFrame(pages, schemas.PAGES)
     # One micro-batch of twelve pages, folded by the hook.
     folded = new_store(spark, root)
-    result = ingest_landed(folded, frame, 0)
+    result = ingest_landed(folded, frame)
     StreamingClassificationHook()(folded, frame, result)
     # The definition: apply the pages one at a time, refreshing after each one.
     stepwise = new_store(spark, root)
     for row in pages:
         one = spark.createDataFrame([row], schemas.PAGES)
-        ingest_landed(stepwise, one, 0)
+        ingest_landed(stepwise, one)
         as_of = F.lit(row.landed_at).cast("timestamp")
         refreshed = C.refresh_classifications(stepwise.read("price_snapshots"), stepwise.read("coin_classifications"),
                                               stepwise.read("commodity_registry"), as_of)
@@ -210,19 +210,19 @@ def test_a_backfill_of_many_batches_is_counted_per_batch(spark):
 def test_rows_written_before_their_folder_was_registered_are_not_added_again(spark):
     root = data_dir("sf0.001")
     store = new_store(spark, root)
-    real_commit = MarketStore._commit
+    real_commit = MarketStore.commit_all
 
-    def dies_after_the_write(self, table, kind, version, path):
-        real_commit(self, table, kind, version, path)
-        if table == "price_snapshots" and kind == "append":
+    def dies_after_the_write(self, entries):
+        real_commit(self, entries)
+        if any(table == "price_snapshots" and kind == "append" for table, kind, _, _ in entries):
             raise OSError("injected")  # made up for the test
 
-    MarketStore._commit = dies_after_the_write
+    MarketStore.commit_all = dies_after_the_write
     try:
         with pytest.raises(OSError):
             I.ingest_pages(store, pages_of(spark, root))
     finally:
-        MarketStore._commit = real_commit
+        MarketStore.commit_all = real_commit
     store.refresh()
     I.ingest_pages(store, pages_of(spark, root))
     rows = store.read("price_snapshots")

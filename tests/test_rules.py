@@ -32,6 +32,14 @@ def snaps_df(spark, rows):
     return spark.createDataFrame(full, schemas.SNAPSHOTS)
 
 
+def test_a_stray_bracket_makes_a_page_invalid(spark):
+    """Deliberately broken bodies: the first ones close their array early, the last two are whole."""
+    bodies = ['[{"id":"a"}]] <html>', "[]] x", '[{"id":"a"}], [1', '[{"id":"a"}],[2]', "[1]]", ' [{"id":"]] x"}]\n', "[ ]"]
+    got = [r.status for r in P.page_status(pages_df(spark, bodies)).orderBy("page_id").collect()]
+    assert got == ["invalid"] * 5 + ["ok", "empty"]
+    assert [r.id for r in P.parse_pages(pages_df(spark, bodies)).collect()] == ["]] x"]
+
+
 def test_page_status(spark):
     bodies = ["[]", '{"status": {"error_code": 429}}', '[{"id": "a"', "   \n", "<html>502</html>",
               '  \n[{"id": "a"}]\t', "", "[1]"]
