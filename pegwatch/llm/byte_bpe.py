@@ -5,7 +5,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import numpy as np
@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pegwatch.llm.words import text_slices
+from pegwatch.llm.words import text_bytes, text_slices
 
 # The split pattern published with the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -41,6 +41,11 @@ class Vocabulary:
         self.pieces = regex.compile(pattern).findall
         self.piece_ids = lru_cache(CACHED_PIECES)(self._piece_ids)
 
+    @cached_property
+    def token_bytes(self) -> pa.Array:
+        """The bytes of each token, at the place of its id."""
+        return pa.array([self.tokens.get(i, b"") for i in range(max(self.tokens) + 1)], pa.large_binary())
+
     def encode(self, text: str) -> list[int]:
         return list(chain.from_iterable(map(self.piece_ids, self.pieces(text))))
 
@@ -124,11 +129,16 @@ def _encoder(ranks: Broadcast) -> Batches:
 
 def _decoder(ranks: Broadcast) -> Batches:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = _vocabulary(ranks.value).decode
+        token_bytes = _vocabulary(ranks.value).token_bytes
         for batch in batches:
             for start in range(0, batch.num_rows, 200):
                 part = batch.slice(start, 200)
-                texts = pa.array([decode(ids) for ids in part.column("ids").to_pylist()], pa.binary())
+                ids = part.column("ids")
+                # The bytes of all tokens lie end to end, so texts are cut from them without a loop over tokens.
+                data, ends = text_bytes(token_bytes.take(ids.flatten()))
+                ends = ends[ids.offsets.to_numpy() - ids.offsets[0].as_py()].astype(np.int32)
+                buffers = [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data))]
+                texts = pa.Array.from_buffers(pa.binary(), len(ids), buffers)
                 yield pa.RecordBatch.from_arrays([*part.columns, texts], names=["doc_id", "ids", "decoded"])
 
     return run
