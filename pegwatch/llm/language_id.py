@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cached_property
 from itertools import repeat
 
 import numpy as np
@@ -21,30 +22,56 @@ UNKNOWN = "und"
 _WORDS = regex.compile(r"\p{L}+")
 
 
+class KeyShares:
+    """Smoothed log shares of keys (words or n-grams) in each language.
+
+    A count is kept only where a language has the key, so the size follows the languages' own vocabularies and
+    not their number times all keys. N-grams of each length are a distribution of their own.
+    """
+
+    def __init__(self, counts: pa.Table, languages: int):
+        """``counts`` has rows ``key, kind, language, n`` in the order of their keys."""
+        coded = counts.column("key").combine_chunks().dictionary_encode()
+        language, kind, n = (counts.column(name).to_numpy() for name in ("language", "kind", "n"))
+        self.keys, self.languages = coded.dictionary, languages
+        rows = coded.indices.to_numpy()
+        self.starts = np.searchsorted(rows, np.arange(len(self.keys) + 1))
+        self.kind = kind[self.starts[:-1]].astype(np.int8)
+        self.language = language.astype(np.int16)
+        self.more = np.log1p(2.0 * n)  # what n adds to the log share of a key not seen: log((n + 0.5) / 0.5)
+        kinds = int(kind.max(initial=0)) + 1
+        totals = np.bincount(kind * languages + language, n, kinds * languages).reshape(kinds, languages)
+        totals += 0.5 * np.bincount(self.kind, minlength=kinds)[:, None] + (totals.sum(axis=1) == 0)[:, None]
+        self.unseen = np.log(0.5 / totals)
+
+    def __getstate__(self):
+        return {name: value for name, value in self.__dict__.items() if name != "rows"}
+
+    @cached_property
+    def rows(self) -> dict[str, int]:
+        return dict(zip(self.keys.to_pylist(), range(len(self.keys))))
+
+    def total(self, rows: np.ndarray) -> np.ndarray:
+        """The sum of the log shares of the keys in ``rows``, for each language."""
+        first, sizes = self.starts[rows], self.starts[rows + 1] - self.starts[rows]
+        at = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        seen = np.bincount(self.language[at], self.more[at], self.languages)
+        return seen + np.bincount(self.kind[rows], minlength=len(self.unseen)) @ self.unseen
+
+
 class LanguageModel:
     """Log frequencies of words and character n-grams in each language."""
 
-    def __init__(self, languages: list[str], words: dict[str, list[int]], grams: dict[str, list[int]]):
-        self.languages = languages
-        self.word_rows = {word: i for i, word in enumerate(words)}
-        self.word_logs = self._logs(words, lambda key: 0)
-        self.grams = dict(zip(grams, self._logs(grams, len)))
-
-    def _logs(self, counts: dict[str, list[int]], kind) -> np.ndarray:
-        """Smoothed log shares; n-grams of each length are a distribution of their own."""
-        kinds = np.array([kind(key) for key in counts], dtype=np.int64)
-        table = np.array(list(counts.values()), dtype=np.float64).reshape(len(counts), len(self.languages)) + 0.5
-        for k in np.unique(kinds):
-            table[kinds == k] /= table[kinds == k].sum(axis=0)
-        return np.log(table)
+    def __init__(self, languages: list[str], words: KeyShares | None = None, grams: KeyShares | None = None):
+        self.languages, self.words, self.grams = languages, words, grams
 
     def of_unseen(self, word: str) -> np.ndarray:
         """Mean over the known n-grams of the greatest length that has any; no evidence without one."""
         framed = f" {word} "
         for n in range(min(LONGEST_GRAM, len(framed)), 0, -1):
-            known = [g for i in range(len(framed) - n + 1) if (g := self.grams.get(framed[i : i + n])) is not None]
+            known = [g for i in range(len(framed) - n + 1) if (g := self.grams.rows.get(framed[i : i + n])) is not None]
             if known:
-                return sum(known) / len(known)
+                return self.grams.total(np.array(known)) / len(known)
         return np.zeros(len(self.languages))
 
     def predict(self, text: str | None) -> tuple[str, float]:
@@ -52,8 +79,8 @@ class LanguageModel:
         words = _WORDS.findall((text or "").lower())
         if not words or not self.languages:
             return UNKNOWN, 0.0
-        rows = np.fromiter(map(self.word_rows.get, words, repeat(-1)), dtype=np.int64, count=len(words))
-        total = self.word_logs[rows[rows >= 0]].sum(axis=0)
+        rows = np.fromiter(map(self.words.rows.get, words, repeat(-1)), dtype=np.int64, count=len(words))
+        total = self.words.total(rows[rows >= 0])
         for i in np.flatnonzero(rows < 0).tolist():
             total += self.of_unseen(words[i])
         odds = np.exp(total - total.max())
@@ -88,15 +115,18 @@ def fit(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> LanguageModel:
     grams = words.select("lang", "n", F.explode(F.concat(*grams, longest)).alias("key"))
     grams = written(grams.groupBy("lang", "key").agg(F.sum("n").alias("n")), "language-grams")
 
-    def top(counts: DataFrame, most: int) -> dict[str, list[int]]:
+    if not languages:
+        return LanguageModel([])
+    numbers = F.array(*map(F.lit, languages))
+
+    def top(counts: DataFrame, most: int, kind: Column) -> KeyShares:
         rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "key"))
         kept = counts.withColumn("rank", rank).where(F.col("rank") <= most).select("key").distinct()
-        wide = counts.join(kept, "key", "left_semi").groupBy("key").agg(
-            *(F.sum(F.when(F.col("lang") == name, F.col("n")).otherwise(0)).alias(f"n{i}") for i, name in enumerate(languages))
-        )
-        return {r[0]: list(r[1:]) for r in wide.orderBy("key").collect()}
+        language = F.array_position(numbers, F.col("lang")) - 1
+        found = counts.join(kept, "key", "left_semi").select("key", kind.alias("kind"), language.alias("language"), "n")
+        return KeyShares(found.orderBy("key", "language").toArrow(), len(languages))
 
-    return LanguageModel(languages, top(words, MODEL_WORDS), top(grams, MODEL_GRAMS)) if languages else LanguageModel([], {}, {})
+    return LanguageModel(languages, top(words, MODEL_WORDS, F.lit(0)), top(grams, MODEL_GRAMS, F.char_length("key")))
 
 
 def language_of(model: LanguageModel) -> Callable[[Column], Column]:
@@ -105,10 +135,11 @@ def language_of(model: LanguageModel) -> Callable[[Column], Column]:
     The text alone decides. Texts without a letter (null and empty ones too) get ``und`` with score 0. Ties go to
     the language that comes first in alphabetical order.
     """
+    sent = SparkSession.active().sparkContext.broadcast(model)
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
-        found = [model.predict(text.as_py()) for text in texts]
+        found = [sent.value.predict(text.as_py()) for text in texts]
         return pa.StructArray.from_arrays(
             [pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())], names=["lang_pred", "score"]
         )

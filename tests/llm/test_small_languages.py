@@ -11,5 +11,5 @@ def test_a_large_language_leaves_room_for_a_small_one(spark, monkeypatch):
     large = " ".join(a + b for a in "abcde" for b in "fghij")
     rows = [(i, large, "large") for i in range(30)] + [(99, "xyx yzy", "small")]
     model = language_id.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
-    assert {"xyx", "yzy"} <= model.word_rows.keys() and {"x", "xyx", " yzy"} <= model.grams.keys()
-    assert len(model.word_rows) == 22
+    assert {"xyx", "yzy"} <= model.words.rows.keys() and {"x", "xyx", " yzy"} <= model.grams.rows.keys()
+    assert len(model.words.rows) == 22
