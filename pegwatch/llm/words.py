@@ -15,13 +15,12 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 2 << 20
 _WINDOW = 1 << 18
+_SEED = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0x9E3779B97F4A7C15 | 1
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-# What a byte adds to a hash: never zero, so that leading zero bytes count.
-_CODE = (np.arange(256, dtype=np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -98,14 +97,16 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     stops = np.flatnonzero(ends) + 1
     hashes = np.empty(len(starts), dtype=np.uint64)
     first = 0
-    while first < len(starts):  # windows of whole words, so that the running sums stay small
+    while first < len(starts):  # windows of whole words bound the memory
         last = max(first + 1, int(np.searchsorted(stops, starts[first] + _WINDOW - 1, side="right")))
+        sizes = stops[first:last] - starts[first:last]
+        begin = np.cumsum(sizes) - sizes
         low, high = starts[first], stops[last - 1]
-        up, down = _Powers.upto(int(high - low))
-        sums = np.zeros(high - low + 1, dtype=np.uint64)
-        np.cumsum(_CODE[_LOWER[data[low:high]]] * up[: high - low], out=sums[1:])
-        s, e = starts[first:last] - low, stops[first:last] - low
-        hashes[first:last] = (sums[e] - sums[s]) * down[s]
+        place = np.arange(sizes.sum()) - np.repeat(begin, sizes)
+        # Every letter at every place has a scrambled value of its own. (A polynomial modulo 2**64 would give one
+        # hash to some different words of regular letters, whatever its base.)
+        letters = _LOWER[data[low:high][inside[low:high]]]
+        hashes[first:last] = np.add.reduceat(mix(place.astype(np.uint64) * np.uint64(256) + letters + _SEED), begin)
         first = last
     return mix(hashes), np.searchsorted(starts, rows)
 
