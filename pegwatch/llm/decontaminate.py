@@ -89,7 +89,9 @@ class TestItems:
             own = [(k, window_hashes_of(w, size)) for k, w in enumerate(self.words) if min(shortest, len(w)) == size]
             hashes = np.concatenate([h for _, h in own])
             items = np.repeat([k for k, _ in own], [len(h) for _, h in own])
-            order = np.argsort(hashes, kind="stable")
+            order = np.lexsort((items, hashes))
+            same = (np.diff(hashes[order]) == 0) & (np.diff(items[order]) == 0)
+            order = order[np.concatenate(([True], ~same))]  # an item of equal words has one seed, not one at each place
             sieve = np.zeros(1 << 20, dtype=bool)
             sieve[(hashes >> np.uint64(44)).astype(np.int64)] = True
             self.seeds[size] = hashes[order], items[order], sieve
