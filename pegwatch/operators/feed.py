@@ -105,10 +105,11 @@ def late_pages(pages: DataFrame, bucket_hours: int = 1) -> DataFrame:
     1. each page meets the fetches (one row per ``fetched_at``, with its first
        landing) of the fetch-hour buckets its own delay covers, keeping fetches
        whose first page landed before it;
-    2. only those (page, fetch) pairs meet the pages of the fetch.
+    2. a fetch whose last page landed before it counts with all its pages at once; only the pages of fetches
+       that were still landing are compared one by one.
 
     A page that lands before the next fetch starts has no pair at all. The work
-    grows with the late pages and with the pages that overtook each of them.
+    grows with the late pages and with the fetches that overtook each of them.
     """
     meta = pages.select("page_id", "fetched_at", "landed_at")
     seconds = bucket_hours * 3600
@@ -118,9 +119,10 @@ def late_pages(pages: DataFrame, bucket_hours: int = 1) -> DataFrame:
 
     ahead = meta.agg(F.max(F.unix_seconds("fetched_at") - F.unix_seconds("landed_at"))).first()[0] or 0
     last = F.floor((F.unix_seconds("landed_at") + max(0, ahead) + 1) / seconds)
-    fetches = meta.groupBy("fetched_at").agg(F.min("landed_at").alias("first_landed")).select(
-        F.col("fetched_at").alias("q_fetched"), "first_landed", bucket("fetched_at").alias("bucket")
+    fetches = meta.groupBy("fetched_at").agg(
+        F.min("landed_at").alias("first_landed"), F.max("landed_at").alias("last_landed"), F.count("landed_at").alias("pages")
     )
+    fetches = fetches.withColumnRenamed("fetched_at", "q_fetched").withColumn("bucket", bucket("q_fetched"))
     p = meta.select(
         "page_id",
         F.col("fetched_at").alias("p_fetched"),
@@ -132,8 +134,11 @@ def late_pages(pages: DataFrame, bucket_hours: int = 1) -> DataFrame:
         & (F.col("first_landed") < F.col("p_landed"))
     )
     q = meta.select(F.col("fetched_at").alias("q_fetched"), F.col("landed_at").alias("q_landed"))
-    pairs = candidates.join(q, "q_fetched").filter(F.col("q_landed") < F.col("p_landed"))
-    counts = pairs.groupBy("page_id", "p_fetched", "p_landed").agg(F.count(F.lit(1)).alias("overtaken_by"))
+    landed = F.col("last_landed") < F.col("p_landed")
+    page = ["page_id", "p_fetched", "p_landed"]
+    whole = candidates.filter(landed).select(*page, "pages")
+    partly = candidates.filter(~landed).join(q, "q_fetched").filter(F.col("q_landed") < F.col("p_landed"))
+    counts = whole.union(partly.select(*page, F.lit(1).cast("long"))).groupBy(*page).agg(F.sum("pages").alias("overtaken_by"))
     delay_micros = F.unix_micros("p_landed") - F.unix_micros("p_fetched")
     return counts.select(
         "page_id",

@@ -65,9 +65,9 @@ def tier_market_share(analytics: DataFrame) -> DataFrame:
     return per_tier.withColumn("cap_share_pct", _share(F.col("market_cap"), total))
 
 
-def price_history(snapshots: DataFrame, as_of: Column, coin_ids: list[str] | None = None,
-                  days: int = rules.HISTORY_DAYS) -> DataFrame:
-    """Price, volume and cap from ``as_of - days`` (inclusive) onward, oldest first.
+def history_window(snapshots: DataFrame, as_of: Column, coin_ids: list[str] | None = None,
+                   days: int = rules.HISTORY_DAYS) -> DataFrame:
+    """Price, volume and cap from ``as_of - days`` (inclusive) onward, in no order.
 
     There is no upper bound. The start also bounds ``snapshot_date`` when the
     input carries it, so partitions before the window are never read.
@@ -78,9 +78,13 @@ def price_history(snapshots: DataFrame, as_of: Column, coin_ids: list[str] | Non
         rows = rows.filter(F.col("snapshot_date") >= F.to_date(start))
     if coin_ids is not None:
         rows = rows.filter(F.col("coin_id").isin(list(coin_ids)))
-    return rows.select("coin_id", "snapshot_timestamp", "price_usd", "volume_24h", "market_cap").orderBy(
-        "coin_id", "snapshot_timestamp"
-    )
+    return rows.select("coin_id", "snapshot_timestamp", "price_usd", "volume_24h", "market_cap")
+
+
+def price_history(snapshots: DataFrame, as_of: Column, coin_ids: list[str] | None = None,
+                  days: int = rules.HISTORY_DAYS) -> DataFrame:
+    """The rows of ``history_window`` by asset, oldest first."""
+    return history_window(snapshots, as_of, coin_ids, days).orderBy("coin_id", "snapshot_timestamp")
 
 
 def window_price_stats(history: DataFrame) -> DataFrame:

@@ -57,8 +57,10 @@ def refreshed_classifications(spark: SparkSession, root: str, as_of=None) -> Dat
 def classification_counts(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Registry ids seeded, stablecoins detected and classified rows after a refresh."""
     t = _inputs(spark, root)
-    detected = C.detect_stablecoins(t["price_snapshots"])
-    return C.classification_counts(t["commodity_registry"], detected, refreshed_classifications(spark, root, as_of))
+    as_of_col = as_of_literal(spark, as_of)
+    detected = checkpointed(C.detect_stablecoins(t["price_snapshots"]))  # read twice below
+    seeded = C.seed_registry(t["coin_classifications"], t["commodity_registry"], as_of_col)
+    return C.classification_counts(t["commodity_registry"], detected, C.upsert_stablecoins(seeded, detected, as_of_col))
 
 
 def classification_changes(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -95,7 +97,7 @@ def run_reliability_migration(store: MarketStore, as_of, view_name: str = A.DEFA
     as_of_col = as_of_literal(spark, as_of)
     snaps, classes = store.read("price_snapshots"), store.read("coin_classifications")
     registry, coins = store.read("commodity_registry"), store.read("coins")
-    detected = C.detect_stablecoins(snaps)
+    detected = checkpointed(C.detect_stablecoins(snaps))  # the refresh and the counts share one pass over the history
     refreshed = C.upsert_stablecoins(C.seed_registry(classes, registry, as_of_col), detected, as_of_col)
     store.write_version("coin_classifications", refreshed)
     written = store.read("coin_classifications")

@@ -98,7 +98,8 @@ def asset_price_history(spark: SparkSession, root: str, as_of=None, coin_ids: li
 
 def seven_day_price_stats(spark: SparkSession, root: str, as_of=None, days: int = rules.HISTORY_DAYS) -> DataFrame:
     """High, low, mean price and count per asset over the seven-day window."""
-    return R.window_price_stats(asset_price_history(spark, root, as_of, None, days))
+    snaps = read_tables(spark, root, "price_snapshots")["price_snapshots"]
+    return R.window_price_stats(R.history_window(snaps, as_of_literal(spark, as_of), None, days))
 
 
 def top_assets_by_rank(spark: SparkSession, root: str, k: int = 10, as_of=None) -> DataFrame:
