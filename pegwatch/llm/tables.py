@@ -2,20 +2,63 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pegwatch.session import broadcast_if_small, work_dir
 
 
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def _released_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let queries within delete their shuffle files when they end, not when the garbage collector finds them."""
+    before = spark.conf.get(RELEASE_SHUFFLES)
+    spark.conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(RELEASE_SHUFFLES, before)
+
+
+def _write(df: DataFrame, path: str) -> DataFrame:
+    with _released_shuffles(df.sparkSession):
+        df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the cluster's shared checkpoint folder and read it back.
 
     This cuts the lineage: a lost executor costs a re-read, never a recomputation from the texts.
     """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _write(df, work_dir(df.sparkSession, name))
+
+
+class WorkTables:
+    """Tables that one run of an operator writes, and removes once nothing reads them any more."""
+
+    def __init__(self):
+        self._folders = []
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """As ``written``; the table can be removed."""
+        path = work_dir(df.sparkSession, name)
+        table = _write(df, path)
+        self._folders.append((table, path))
+        return table
+
+    def remove(self, *tables: DataFrame) -> None:
+        """Delete the files of tables that this object wrote; all of its tables if none is given."""
+        gone = [(t, path) for t, path in self._folders if not tables or any(t is x for x in tables)]
+        for table, path in gone:
+            folder = table.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
+        self._folders = [(t, path) for t, path in self._folders if all(path != p for _, p in gone)]
 
 
 def without_ids(docs: DataFrame, gone: DataFrame) -> DataFrame:
@@ -36,17 +79,20 @@ def connected_components(edges: DataFrame, name: str = "components") -> DataFram
     collected per node, so a node may have any number of edges.
     """
     greater, less = F.greatest("a", "b"), F.least("a", "b")
-    stars = written(edges.where("a <> b").select(greater.alias("a"), less.alias("b")).distinct(), name)
+    work = WorkTables()
+    stars = work.write(edges.where("a <> b").select(greater.alias("a"), less.alias("b")).distinct(), name)
     state = None
     while True:
         both = stars.union(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy(F.col("a").alias("n")).agg(F.least(F.min("b"), F.first("a")).alias("low"))
-        lowest = written(lowest, name)  # a join of two shuffled sides, so that a node with many edges can be split
+        lowest = work.write(lowest, name)  # a join of two shuffled sides, so that a node with many edges can be split
         larger = both.where("b > a").join(lowest, F.col("a") == F.col("n")).select(F.col("b").alias("a"), F.col("low").alias("b"))
-        larger = written(larger.distinct(), name)
+        larger = work.write(larger.distinct(), name)
+        work.remove(stars, lowest)
         lowest = larger.groupBy(F.col("a").alias("n")).agg(F.min("b").alias("low"))
         smaller = larger.join(lowest, F.col("a") == F.col("n")).where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        stars = written(smaller.union(lowest.select("n", "low")).distinct(), name)
+        stars = work.write(smaller.union(lowest.select("n", "low")).distinct(), name)
+        work.remove(larger)
         now = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
