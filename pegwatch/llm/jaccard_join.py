@@ -11,10 +11,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pegwatch.llm.tables import connected_components, without_ids, written
+from pegwatch.llm.key_filter import KeyFilter
+from pegwatch.llm.tables import WorkTables, connected_components, without_ids, written
 from pegwatch.llm.words import mix, shingle_hashes, text_slices, word_hashes
 from pegwatch.session import broadcast_if_small
 
@@ -94,6 +95,20 @@ def _profiles(n: int, percent: int):
     return run
 
 
+def _known_keys(keys: Column, known) -> Column:
+    """The keys of each row's list that a broadcast filter lets pass."""
+
+    @F.arrow_udf("array<bigint>")
+    def select(lists: pa.Array) -> pa.Array:
+        values = lists.flatten().to_numpy(zero_copy_only=False)
+        passed = known.value.passes(values.view(np.uint64))
+        ends = np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))
+        cuts = np.concatenate(([0], np.cumsum(passed)))[np.concatenate(([0], ends))]
+        return pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(values[passed]))
+
+    return select(keys)
+
+
 def linked_pairs(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
     """Links that join the similar sets of one block: a spanning forest, not every pair.
 
@@ -152,26 +167,34 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """
     base = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     schema = "doc_id long, n_shingles long, print long, check long, keys array<long>, spares array<int>"
-    profiles = written(base.mapInArrow(_profiles(n, percent), schema), "set-profiles")
+    work = WorkTables()
+    parts = work.write(base.mapInArrow(_profiles(n, percent), schema), "set-parts")
     alike = ["n_shingles", "print", "check"]
+    profiles = written(parts.select("doc_id", *alike), "set-profiles")
     classes = profiles.where("n_shingles > 0").groupBy(*alike).agg(F.min("doc_id").alias("first_id"))
     classes = written(classes, "set-classes")
 
     first_ids = broadcast_if_small(classes.select(F.col("first_id").alias("doc_id")), SENT_ROWS)
-    firsts = profiles.join(first_ids, "doc_id", "left_semi")
+    firsts = parts.join(first_ids, "doc_id", "left_semi")
+    keys = firsts.select(F.explode("keys").alias("key"))
+    shared = work.write(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "shared-parts")
+    # Most parts are in one set only. They are dropped where they are read, before a join has to move them.
+    known = docs.sparkSession.sparkContext.broadcast(KeyFilter(shared))
     size_class = F.col("key").bitwiseAND((1 << class_bits(percent)) - 1).cast("int")
-    keyed = firsts.select("doc_id", "spares", F.explode("keys").alias("key"))
+    keyed = firsts.select("doc_id", "spares", F.explode(_known_keys(F.col("keys"), known)).alias("key"))
     keyed = keyed.select("doc_id", "key", F.get("spares", size_class).alias("spare"))
-    shared = written(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "shared-parts")
     # Similar sets share more parts than either can spare. So each leaves out its most common ones, in an order that
     # holds for all, and the rarest part that two similar sets share stays in both.
     commonest = Window.partitionBy("doc_id", size_class).orderBy(F.desc("n"), "key")
     needed = keyed.join(broadcast_if_small(shared, SENT_ROWS), "key").withColumn("place", F.row_number().over(commonest))
-    needed = written(needed.where("place > spare").select("doc_id", "key"), "needed-parts")
+    needed = work.write(needed.where("place > spare").select("doc_id", "key"), "needed-parts")
+    known.destroy()
+    work.remove(parts, shared)
     lowest = needed.groupBy("key").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1").select("key", "a")
-    lowest = written(lowest, "needed-keys")
+    lowest = work.write(lowest, "needed-keys")
     candidates = needed.join(broadcast_if_small(lowest, SENT_ROWS), "key").select("a", F.col("doc_id").alias("b"))
     blocks = written(connected_components(candidates, "candidate-blocks"), "blocks")
+    work.remove()
 
     sizes = blocks.groupBy("component").agg(F.count("*").alias("docs"))
     tiled = blocks.join(sizes, "component").withColumn("tiles", F.ceil(F.col("docs") / TILE_DOCS).cast("int"))
