@@ -28,14 +28,14 @@ def daily_price_bars(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _by_time() -> Window:
+def by_time() -> Window:
     return Window.partitionBy("coin_id").orderBy(F.unix_micros("snapshot_timestamp"))
 
 
 def price_before(price: Column, hours: int) -> Column:
     """``price`` of the same asset exactly ``hours`` earlier, or null: a missing hour is never bridged."""
     gap = -hours * HOUR_MICROS
-    return F.max(price).over(_by_time().rangeBetween(gap, gap))
+    return F.max(price).over(by_time().rangeBetween(gap, gap))
 
 
 def asset_volatility(snapshots: DataFrame, minimum: int = rules.LOW_HISTORY_MIN_SNAPSHOTS) -> DataFrame:
@@ -44,7 +44,7 @@ def asset_volatility(snapshots: DataFrame, minimum: int = rules.LOW_HISTORY_MIN_
     Prices of 0 or less are feed glitches: they give no return and no fall and only count for ``low_history``.
     """
     price = F.when(F.col("price_usd") > 0, F.col("price_usd"))
-    highest = F.max(price).over(_by_time().rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    highest = F.max(price).over(by_time().rowsBetween(Window.unboundedPreceding, Window.currentRow))
     steps = snapshots.select(
         "coin_id",
         (price / price_before(price, 1) - 1).alias("hourly_return"),
@@ -82,6 +82,16 @@ def reported_figures_check(snapshots: DataFrame, cap_tolerance: float = rules.CA
     )
 
 
+def numbered_hours(snapshots: DataFrame) -> DataFrame:
+    """The distinct stored hours, numbered in time order, with the newest one marked."""
+    at = "snapshot_timestamp"
+    return snapshots.select(at).distinct().select(
+        at,
+        F.row_number().over(Window.orderBy(at)).alias("hour_no"),
+        F.lead(at).over(Window.orderBy(at)).isNull().alias("newest"),
+    )
+
+
 def asset_listing_spans(snapshots: DataFrame) -> DataFrame:
     """Each asset's unbroken runs of snapshots, one row per run.
 
@@ -90,13 +100,7 @@ def asset_listing_spans(snapshots: DataFrame) -> DataFrame:
     most 8,784 distinct hours a year, so numbering them takes one small task and they are broadcast.
     """
     at = "snapshot_timestamp"
-    hours = snapshots.select(at).distinct()
-    hours = hours.select(
-        at,
-        F.row_number().over(Window.orderBy(at)).alias("hour_no"),
-        F.lead(at).over(Window.orderBy(at)).isNull().alias("newest"),
-    )
-    rows = snapshots.select("coin_id", at).join(F.broadcast(hours), at)
+    rows = snapshots.select("coin_id", at).join(F.broadcast(numbered_hours(snapshots)), at)
     run = F.col("hour_no") - F.row_number().over(Window.partitionBy("coin_id").orderBy("hour_no"))
     return rows.withColumn("run", run).groupBy("coin_id", "run").agg(
         F.min(at).alias("span_start"),
@@ -108,15 +112,17 @@ def asset_listing_spans(snapshots: DataFrame) -> DataFrame:
 
 def quality_flag_history(coins: DataFrame, snapshots: DataFrame, classes: DataFrame,
                          days: int = rules.RECENT_LISTING_DAYS,
-                         minimum: int = rules.LOW_HISTORY_MIN_SNAPSHOTS) -> DataFrame:
+                         minimum: int = rules.LOW_HISTORY_MIN_SNAPSHOTS, keep: tuple[str, ...] = ()) -> DataFrame:
     """The five quality flags of every stored snapshot of a known asset, judged as of that hour.
 
+    Columns of ``snapshots`` named in ``keep`` follow the flags.
+
     Turnover covers every asset that is not a stablecoin. The currently stored tier applies to all of history.
     Rows are numbered per asset first, and both joins reuse that shuffle.
     """
     at = "snapshot_timestamp"
     numbered = snapshots.select(
-        "coin_id", at, "price_usd", "market_cap", "volume_24h",
+        "coin_id", at, *dict.fromkeys(("price_usd", "market_cap", "volume_24h", *keep)),
         F.row_number().over(Window.partitionBy("coin_id").orderBy(at)).alias("n_so_far"),
     )
     known = numbered.join(coins.select("coin_id", "first_seen_at"), "coin_id").join(
@@ -126,6 +132,7 @@ def quality_flag_history(coins: DataFrame, snapshots: DataFrame, classes: DataFr
         "coin_id", at, *market_flags(),
         X.recent_listing_flag("first_seen_at", F.col(at), days).alias("flag_recent_listing"),
         X.low_history_flag("n_so_far", minimum).alias("flag_low_history"),
+        *keep,
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pegwatch.operators import history as H
+from pegwatch.operators import market as M
 from pegwatch.sources.tables import read_tables
 
 
@@ -36,3 +37,20 @@ def quality_flag_history(spark: SparkSession, root: str) -> DataFrame:
     """The five quality flags of every asset at every stored hour, to show when a warning began and ended."""
     t = read_tables(spark, root, "coins", "price_snapshots", "coin_classifications")
     return H.quality_flag_history(t["coins"], t["price_snapshots"], t["coin_classifications"])
+
+
+def market_index(spark: SparkSession, root: str) -> DataFrame:
+    """How the market as a whole moved, undistorted by assets that enter or leave the listing."""
+    return M.market_index(_snapshots(spark, root))
+
+
+def closest_commodity(spark: SparkSession, root: str) -> DataFrame:
+    """The registry asset that each other asset follows most closely: finds copies that count twice in totals."""
+    t = read_tables(spark, root, "price_snapshots", "commodity_registry")
+    return M.closest_commodity(t["price_snapshots"], t["commodity_registry"])
+
+
+def flag_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the quality flags tell anything: price moves and drop-outs in the day after each."""
+    t = read_tables(spark, root, "coins", "price_snapshots", "coin_classifications")
+    return M.flag_outcomes(t["coins"], t["price_snapshots"], t["coin_classifications"])

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from pegwatch import rules, schemas
 from pegwatch.operators import clean as K
 from pegwatch.operators import feed as P
+from pegwatch.operators import feed_history as FH
 from pegwatch.operators import merge as M
 from pegwatch.session import utc_time, work_dir
 from pegwatch.sources.store import MarketStore
@@ -334,3 +335,13 @@ def batch_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per batch: records received, kept and dropped, assets touched and rows inserted."""
     snaps = read_tables(spark, root, "price_snapshots")["price_snapshots"]
     return batch_record_counts(snaps, _pages(spark, root))
+
+
+def asset_identity_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every ticker, name and image an asset has carried, and when; the dimension keeps only the latest."""
+    return FH.asset_identity_history(read_tables(spark, root, "coins")["coins"], incoming_assets(_pages(spark, root)))
+
+
+def feed_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Fields and value types of the raw feed, to notice a renamed or retyped one before it turns into nulls."""
+    return FH.feed_field_profile(_pages(spark, root))

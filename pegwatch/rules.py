@@ -76,6 +76,7 @@ PRICE_JUMP_RATIO = 0.5
 
 # Share of price times supply by which a reported market cap may differ from it.
 CAP_TOLERANCE = 0.01
+MIN_COMMON_HOURS = 24  # hours in which two assets must both have a return to be compared
 
 # History window of the price drill-down.
 HISTORY_DAYS = 7
