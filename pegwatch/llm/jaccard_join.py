@@ -15,13 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pegwatch.llm.key_filter import KeyFilter
-from pegwatch.llm.tables import WorkTables, connected_components, without_ids, written
+from pegwatch.llm.tables import WorkTables, connected_components, is_small, sent_if_small, without_ids, written
 from pegwatch.llm.words import mix, shingle_hashes, text_slices, word_hashes
-from pegwatch.session import broadcast_if_small
 
 SIZE_STEP = 1.5  # ratio of the set sizes that one class of parts serves
 TILE_DOCS = 1000
-SENT_ROWS = 1_000_000  # ids or part keys of up to so many rows (16 MB) are broadcast, more are joined by a shuffle
 
 
 def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -151,6 +149,24 @@ def _links(n: int, percent: int):
     return run
 
 
+def _compared(docs: DataFrame, members: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links ``a, b`` within each ``block, i, j`` of ``members``; only the texts of members are shuffled."""
+    known = None
+    if not is_small(members):
+        known = docs.sparkSession.sparkContext.broadcast(KeyFilter(members.select(F.xxhash64("doc_id").alias("key"))))
+
+        @F.arrow_udf("boolean")
+        def may_be_member(hashes: pa.Array) -> pa.Array:
+            return pa.array(known.value.passes(hashes.to_numpy(zero_copy_only=False).view(np.uint64)))
+
+        docs = docs.where(may_be_member(F.xxhash64("doc_id")))
+    texts = docs.join(sent_if_small(members), "doc_id")
+    links = written(texts.groupBy("block", "i", "j").applyInArrow(_links(n, percent), "a long, b long"), "links")
+    if known is not None:
+        known.destroy()
+    return links
+
+
 def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Put documents into groups connected by links of at least ``percent`` Jaccard similarity.
 
@@ -171,11 +187,12 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     parts = work.write(base.mapInArrow(_profiles(n, percent), schema), "set-parts")
     alike = ["n_shingles", "print", "check"]
     profiles = written(parts.select("doc_id", *alike), "set-profiles")
-    classes = profiles.where("n_shingles > 0").groupBy(*alike).agg(F.min("doc_id").alias("first_id"))
+    classes = profiles.where("n_shingles > 0").groupBy(*alike).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("docs"))
     classes = written(classes, "set-classes")
 
-    first_ids = broadcast_if_small(classes.select(F.col("first_id").alias("doc_id")), SENT_ROWS)
-    firsts = parts.join(first_ids, "doc_id", "left_semi")
+    repeats = profiles.join(classes.where("docs > 1"), alike).where("doc_id <> first_id")
+    repeats = work.write(repeats.select(F.xxhash64("doc_id", *alike).alias("repeat")), "set-repeats")
+    firsts = parts.join(sent_if_small(repeats), F.xxhash64("doc_id", *alike) == F.col("repeat"), "left_anti")
     keys = firsts.select(F.explode("keys").alias("key"))
     shared = work.write(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "shared-parts")
     # Most parts are in one set only. They are dropped where they are read, before a join has to move them.
@@ -186,13 +203,13 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     # Similar sets share more parts than either can spare. So each leaves out its most common ones, in an order that
     # holds for all, and the rarest part that two similar sets share stays in both.
     commonest = Window.partitionBy("doc_id", size_class).orderBy(F.desc("n"), "key")
-    needed = keyed.join(broadcast_if_small(shared, SENT_ROWS), "key").withColumn("place", F.row_number().over(commonest))
+    needed = keyed.join(sent_if_small(shared), "key").withColumn("place", F.row_number().over(commonest))
     needed = work.write(needed.where("place > spare").select("doc_id", "key"), "needed-parts")
     known.destroy()
     work.remove(parts, shared)
     lowest = needed.groupBy("key").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1").select("key", "a")
     lowest = work.write(lowest, "needed-keys")
-    candidates = needed.join(broadcast_if_small(lowest, SENT_ROWS), "key").select("a", F.col("doc_id").alias("b"))
+    candidates = needed.join(sent_if_small(lowest), "key").select("a", F.col("doc_id").alias("b"))
     blocks = written(connected_components(candidates, "candidate-blocks"), "blocks")
     work.remove()
 
@@ -206,13 +223,9 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         own.alias("tile"),
         F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"),
     )
-    pairs = tiled.groupBy("doc_id").agg(
-        F.collect_set(F.struct("block", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"))).alias("at")
-    )
-    pairs = written(pairs, "block-members")
-    work = base.join(broadcast_if_small(pairs, SENT_ROWS), "doc_id").select("doc_id", "text", F.explode("at").alias("at")).select("doc_id", "text", "at.*")
-    links = work.groupBy("block", "i", "j").applyInArrow(_links(n, percent), "a long, b long")
-    groups = connected_components(written(links, "links"), "link-groups")
+    members = tiled.select("doc_id", "block", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"))
+    links = _compared(base, written(members, "block-members"), n, percent)
+    groups = connected_components(links, "link-groups")
 
     named = classes.join(groups, classes["first_id"] == groups["node"], "left")
     named = named.select(*alike, F.coalesce("component", "first_id").alias("found_id"))

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from pegwatch.llm import jaccard_join, tables
 from pegwatch.llm.decontaminate import TestItems as Items
 from pegwatch.llm.key_filter import KeyFilter
 from pegwatch.llm.tables import RELEASE_SHUFFLES, WorkTables
@@ -49,3 +50,15 @@ def test_an_item_of_equal_words_has_one_seed():
     assert len(hashes) == 2 and sorted(owners.tolist()) == [0, 1]
     found = list(items.matches(*word_hashes(pa.array(["so " * 400]))))
     assert [(row, item, covered) for row, item, covered, _ in found] == [(0, 0, 400), (0, 1, 10)]
+
+
+def test_many_rows_never_pass_through_the_driver(spark, monkeypatch):
+    """Rows over the limit are joined by a shuffle, though their files are small, with the same groups."""
+    monkeypatch.setattr(tables, "SENT_ROWS", 3)
+    ids = tables.written(spark.range(10), "ids")
+    plan = spark.range(50).join(tables.sent_if_small(ids), "id")._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan
+    # Texts made up for the test: six families of copies that may differ in their last word.
+    rows = [(10 * f + c, " ".join([*(f"w{f}-{i}" for i in range(60)), f"end{c // 2}"])) for f in range(6) for c in range(4)]
+    found = jaccard_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i // 10 * 10 for i, _ in rows}
