@@ -11,6 +11,7 @@ from pegwatch.session import broadcast_if_small
 
 AT = "snapshot_timestamp"
 NO_FLAG = "none"
+SENT_RETURNS = 500_000  # hourly returns of registry assets that are broadcast: some 30 MB
 
 
 def market_index(snapshots: DataFrame) -> DataFrame:
@@ -44,17 +45,21 @@ def closest_commodity(snapshots: DataFrame, registry: DataFrame, common_hours: i
     """Per asset outside the registry: the registry asset whose hourly returns correlate most with its own.
 
     Wrapped, staked and bridged copies show up with a correlation near 1. Pairs need ``common_hours`` hours in which
-    both have a return, and returns that vary. The registry's returns are gathered into one row per hour, so the
-    history meets them once and every pair is summed up before it is shuffled.
+    both have a return, and returns that vary. The registry's returns are gathered into one row per hour and, up to
+    ``SENT_RETURNS`` of them, sent to the tasks. Each asset's history is then shuffled once, and pairs never.
     """
     ids = broadcast_if_small(registry.select("coin_id").where("coin_id IS NOT NULL").distinct())
     price = F.when(F.col("price_usd") > 0, F.col("price_usd"))
-    returns = snapshots.select("coin_id", AT, "price_usd", "market_cap", (price / price_before(price, 1) - 1).alias("r"))
-    returns = returns.where("r IS NOT NULL")
-    listed = returns.join(ids, "coin_id", "left_semi").groupBy(AT).agg(
-        F.collect_list(F.struct("coin_id", "r", "price_usd")).alias("commodities")
-    )
-    pairs = returns.join(ids, "coin_id", "left_anti").join(listed, AT).select(
+
+    def returns(rows: DataFrame) -> DataFrame:
+        change = (price / price_before(price, 1) - 1).alias("r")
+        return rows.select("coin_id", AT, "price_usd", "market_cap", change).where("r IS NOT NULL")
+
+    theirs = snapshots.join(ids, "coin_id", "left_semi")
+    listed = returns(theirs).groupBy(AT).agg(F.collect_list(F.struct("coin_id", "r", "price_usd")).alias("commodities"))
+    if theirs.limit(SENT_RETURNS + 1).count() <= SENT_RETURNS:
+        listed = F.broadcast(listed)
+    pairs = returns(snapshots.join(ids, "coin_id", "left_anti")).join(listed, AT).select(
         "coin_id", AT, "r", "price_usd", "market_cap", F.explode("commodities").alias("c")
     )
     own, other = F.col("r"), F.col("c.r")

@@ -50,6 +50,14 @@ def test_copies_follow_their_commodity(spark):
     assert best.correlation == pytest.approx(1) and best.price_ratio == pytest.approx(2)
 
 
+def test_pairs_with_commodities_are_never_shuffled(spark):
+    registry = spark.createDataFrame([("gold",)], schemas.REGISTRY)
+    found = market.closest_commodity(snapshots(spark, ("gold", 0, 1, 1), ("other", 0, 1, 1)), registry)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not [line for line in shuffles if "commodity_id" in line]
+
+
 def test_exact_medians(spark):
     groups = {
         "odd": [3.0, -100.0, 7.5], "even": [1.0, 2.0, 1e12, -4.0], "one": [0.0], "ties": [5.0] * 6 + [5.0001] * 6,
