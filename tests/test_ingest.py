@@ -60,6 +60,17 @@ def test_ordered_batches_equal_one_batch(spark):
     assert_same_rows(ordered.collect(), store.read("coins").collect(), "ordered vs single ingest")
 
 
+def test_successive_batches_look_up_the_history_once(spark, monkeypatch):
+    root = data_dir("sf0.001")
+    pages = pages_of(spark, root)
+    pages = pages.join(F.broadcast(pages.select("fetched_at").distinct().orderBy("fetched_at").limit(3)), "fetched_at", "left_semi")
+    together = I.ingest_pages(new_store(spark, root), pages).inserted
+    reads, read = [], MarketStore.read_snapshots_between
+    monkeypatch.setattr(MarketStore, "read_snapshots_between", lambda *args: reads.append(args) or read(*args))
+    assert I.ingest_pages(new_store(spark, root), pages, one_by_one=True).inserted == together
+    assert len(together) == 3 and len(reads) == 1
+
+
 def write_landing(spark, root, parts):
     """Split the landed pages of ``root`` into ``parts`` files by landing order, as they would land."""
     folder = tempfile.mkdtemp(prefix="pegwatch-landing-", dir="/tmp")
