@@ -234,6 +234,22 @@ def test_context_gains_equal_plain_counting(spark):
     assert {i: r.score - r.base_score for i, r in found.items()} == pytest.approx(expected, abs=1e-6)
 
 
+def test_long_contexts_are_grown_together(spark):
+    """For each length to 55, a made-up passage ends in a word that only its first word tells; lengths need no jobs of their own."""
+    passages = [f"{x} {' '.join(f'w{k}-{i}' for i in range(k - 1))} {x}{x}" for k in range(1, 56) for x in "pq"]
+    texts = dict(enumerate(passages * 6))
+    expected, longest = tree_gain(texts, set(range(len(passages))))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    spark.sparkContext.setJobGroup("long contexts", "long contexts")
+    try:
+        found = by_id(suffix_tree_lm.score_texts(docs, F.col("doc_id") < len(passages)))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert longest >= 55
+    assert {i: r.score - r.base_score for i, r in found.items()} == pytest.approx(expected, abs=1e-6)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("long contexts")) < 5 * longest
+
+
 def test_benchmark_passages_also_reordered(spark):
     rng = random.Random(11)
     item = sentence(rng, 40).replace("ß", "s").split()  # ß has no single upper-case letter
