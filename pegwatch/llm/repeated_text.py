@@ -11,10 +11,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pegwatch.llm.tables import written
+from pegwatch.llm.key_filter import KeyFilter
+from pegwatch.llm.tables import WorkTables, written
 from pegwatch.llm.words import mix, rolling_powers, text_bytes, text_slices
 from pegwatch.session import broadcast_if_small
 
@@ -27,6 +29,7 @@ SENT_ROWS = 2_000_000  # repeated seeds or documents of up to so many rows are b
 ORDERS = range(1, 7)  # orders of the seeds by which differing stretches are cut again before they are sorted
 _PLACE = (1 << 20) - 1
 _STRETCHES = "seed long, doc_id long, start long, size int, print long"
+_PLACES = ", parent long, place long"
 _PIECES = "seed long, doc_id long, start long, content binary"
 
 
@@ -76,102 +79,188 @@ def stretches(data: np.ndarray, rows: np.ndarray, length: int, orders: range = r
         yield seed[new], row[new], starts[new] - rows[row[new]], b - a, mix((sums[b] - sums[a]) * down[a])
 
 
+def _ranks(order: np.ndarray, *keys: np.ndarray) -> np.ndarray:
+    """The rank of each row by ``keys``, which ``order`` sorts; equal rows share one."""
+    new = np.zeros(len(order), dtype=bool)
+    for key in keys:
+        new[1:] |= np.diff(key[order]) != 0
+    out = np.empty(len(order), dtype=np.int64)
+    out[order] = np.cumsum(new)
+    return out
+
+
+def _part_ranks(codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray, bits: int) -> np.ndarray:
+    """Ranks of parts of ``codes``, none of which begins another one; codes have up to ``bits`` bits."""
+    width = 63 // bits
+    codes = np.concatenate((codes, np.zeros(width, dtype=np.int64)))
+
+    def packed(rows: np.ndarray, skip: int) -> np.ndarray:
+        key = np.zeros(len(rows), dtype=np.int64)
+        for i in range(skip, skip + width):
+            there = sizes[rows] > i
+            key = (key << bits) | np.where(there, codes[np.where(there, starts[rows] + i, 0)], 0)
+        return key
+
+    key = packed(np.arange(len(starts)), 0)
+    rank, skip, tied = _ranks(np.argsort(key), key), width, np.flatnonzero(sizes > width)
+    # Ranks leave room for the parts that a longer look tells apart.
+    rank = np.concatenate(([0], np.cumsum(np.bincount(rank))))[rank]
+    while len(tied):
+        tied = tied[np.bincount(rank[tied])[rank[tied]] > 1]
+        if not len(tied):
+            break
+        key, group = packed(tied, skip), rank[tied]
+        order = np.lexsort((key, group))
+        fine = _ranks(order, group, key)[order]
+        first = np.concatenate(([0], np.flatnonzero(np.diff(fine)) + 1))
+        begins = np.concatenate(([0], np.flatnonzero(np.diff(group[order])) + 1))
+        place = np.arange(len(order))
+        rank[tied[order]] += first[np.searchsorted(first, place, side="right") - 1] - begins[np.searchsorted(begins, place, side="right") - 1]
+        skip += width
+        tied = tied[sizes[tied] > skip]
+    return rank
+
+
+def _sorted_suffixes(rank: np.ndarray) -> np.ndarray:
+    """Sort the suffixes of a text of ranks, by twice as many of its values each time until all differ."""
+    reach = 1
+    while True:
+        after = np.zeros(len(rank), dtype=np.int64)
+        after[:-reach] = rank[reach:] + 1
+        key = rank * np.int64(len(rank) + 1) + after
+        order = np.argsort(key)
+        rank = _ranks(order, key)
+        reach *= 2
+        if rank[order[-1]] == len(rank) - 1 or reach >= len(rank):
+            return order
+
+
 def suffix_array(text: list[int], letters: int) -> list[int]:
     """Sort the suffixes of ``text``, whose last value is 0 and occurs nowhere else, by induction.
 
-    Suffixes smaller than the next one are classified first. The leftmost of each such run, sorted by the part up
-    to the next leftmost one (by recursion where parts are equal), induce the order of all others.
+    Suffixes smaller than the next one are classified first. The leftmost of each such run, sorted by the parts from
+    one leftmost one to the next, induce the order of all others.
     """
-    size = len(text)
+    values, size = np.array(text, dtype=np.int64), len(text)
     if size == 1:
         return [0]
-    small = bytearray(size)
-    small[-1] = 1
-    for i in range(size - 2, -1, -1):
-        a, b = text[i], text[i + 1]
-        small[i] = a < b or (a == b and small[i + 1])
-    leftmost = [i for i in range(1, size) if small[i] and not small[i - 1]]
-    counts = np.bincount(text, minlength=letters)
-    ends = np.cumsum(counts)
-    heads, tails = (ends - counts).tolist(), ends.tolist()
-
-    def induce(order: list[int]) -> list[int]:
-        found = [-1] * size
-        free = tails.copy()
-        for i in reversed(order):
-            free[text[i]] -= 1
-            found[free[text[i]]] = i
-        free = heads.copy()
-        for i in found:
-            if i > 0 and not small[i - 1]:
-                c = text[i - 1]
-                found[free[c]] = i - 1
-                free[c] += 1
-        free = tails.copy()
-        for place in range(size - 1, -1, -1):
-            i = found[place]
-            if i > 0 and small[i - 1]:
-                c = text[i - 1]
-                free[c] -= 1
-                found[free[c]] = i - 1
-        return found
-
-    if len(leftmost) > 1:
-        stops = dict(zip(leftmost, [*(i + 1 for i in leftmost[1:]), size]))
-        names, name, before = {}, -1, None
-        for i in induce(leftmost):
-            if i in stops:
-                part = text[i : stops[i]]
-                name += part != before
-                names[i], before = name, part
-        if name + 1 < len(leftmost):
-            reduced = [names[i] for i in leftmost]
-            leftmost = [leftmost[i] for i in suffix_array(reduced, name + 1)]
-        else:
-            leftmost = sorted(leftmost, key=names.__getitem__)
-    return induce(leftmost)
-
-
-def common_prefixes(text: list[int], order: list[int]) -> np.ndarray:
-    """For each place in the text, the prefix up to a gap that its suffix shares with the one sorted before it."""
-    previous = np.full(len(text), -1, dtype=np.int64)
-    previous[order[1:]] = order[:-1]
-    shared, out = 0, []
-    for i, j in enumerate(previous.tolist()):
-        if j < 0:
-            shared = 0
-        else:
-            while text[i + shared] == text[j + shared] and text[i + shared] > GAP:
-                shared += 1
-        out.append(shared)
-        shared = max(0, shared - 1)
-    return np.array(out)
+    turns = np.flatnonzero(np.diff(values))
+    turns = turns[np.searchsorted(turns, np.arange(size - 1))]
+    rising = np.append(values[turns] < values[turns + 1], True)
+    leftmost = np.flatnonzero(rising[1:] & ~rising[:-1]) + 1
+    sizes = np.diff(np.append(leftmost, size - 1)) + 1
+    order = leftmost[_sorted_suffixes(_part_ranks(2 * values + rising, leftmost, sizes, (2 * letters).bit_length()))]
+
+    ends = np.cumsum(np.bincount(values, minlength=letters))
+    heads, tails = np.concatenate(([0], ends[:-1])).tolist(), ends.tolist()
+    # The letter before each suffix, or -1 where the suffix before it is not induced in that pass.
+    before = np.concatenate(([-1], values[:-1]))
+    falls = np.concatenate(([False], ~rising[:-1]))
+    falling, climbing = np.where(falls, before, -1).tolist(), np.where(falls, -1, before).tolist()
+    found, free = np.full(size, -1), np.bincount(values[order], minlength=letters)
+    # Sorted leftmost suffixes go to the end of their letter's range.
+    first = np.cumsum(free) - free
+    found[ends[values[order]] - free[values[order]] + np.arange(len(order)) - first[values[order]]] = order
+    found = found.tolist()
+    for i in found:
+        if i > 0 and (c := falling[i]) >= 0:
+            found[heads[c]] = i - 1
+            heads[c] += 1
+    for place in range(size - 1, -1, -1):
+        i = found[place]
+        if i > 0 and (c := climbing[i]) >= 0:
+            tails[c] -= 1
+            found[tails[c]] = i - 1
+    return found
+
+
+def shared_runs(data: bytes, gaps: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
+    """Which suffixes share a prefix of ``length`` bytes without a gap with the one sorted before them."""
+    passed = np.zeros(len(data) + 1, dtype=np.int64)
+    passed[gaps + 1] = 1
+    passed = np.cumsum(passed)
+    whole = np.zeros(len(order), dtype=bool)
+    whole[: len(data) - length + 1] = passed[length:] == passed[:-length]
+    words = np.ndarray(len(data) - 7, dtype="<u8", buffer=data, strides=(1,))
+    at = np.flatnonzero(whole[order[1:]] & whole[order[:-1]]) + 1
+    for skip in (*range(0, length - 8, 8), length - 8):
+        at = at[words[order[at] + skip] == words[order[at - 1] + skip]]
+    shared = np.zeros(len(order), dtype=bool)
+    shared[at] = True
+    return shared
 
 
 def earlier_runs(parts: list[bytes], length: int) -> np.ndarray:
     """Places in the parts, put end to end with one byte between, whose run of ``length`` bytes occurs before."""
-    values = np.frombuffer(b"\0".join(parts) + b"\0\0", dtype=np.uint8).astype(np.int64) + 2
+    data = b"\0".join(parts) + b"\0\0"
+    values = np.frombuffer(data, dtype=np.uint8).astype(np.int64) + 2
     gaps = np.cumsum([len(part) + 1 for part in parts]) - 1
     values[gaps] = GAP
     values[-1] = 0
-    text = values.tolist()
-    order = suffix_array(text, 258)
-    shared = common_prefixes(text, order)
-    order = np.array(order)
-    group = np.cumsum(shared[order] < length)
-    first = np.full(group[-1] + 1, len(text))
+    order = np.array(suffix_array(values.tolist(), 258))
+    group = np.cumsum(~shared_runs(data, np.append(gaps, len(data) - 1), order, length))
+    first = np.full(group[-1] + 1, len(data))
     np.minimum.at(first, group, order)
     return np.sort(order[order > first[group]])
 
 
-def _stretches(length: int):
+def _text_stretches(batch: pa.RecordBatch, length: int) -> Iterator[dict]:
+    """Stretches of whole texts, as columns."""
+    for part in text_slices(batch):
+        ids = part.column("doc_id")
+        for seed, row, start, size, check in stretches(*text_bytes(part.column("text")), length):
+            yield {"seed": seed, "doc_id": ids.take(pa.array(row)), "start": start, "size": size.astype(np.int32), "print": check}
+
+
+def _piece_stretches(batch: pa.RecordBatch, length: int) -> Iterator[dict]:
+    """Cut stretches again by further orders of seeds; ``parent`` is the seed that they had, ``place`` a hash of each."""
+    for part in text_slices(batch, "content"):
+        data, rows = text_bytes(part.column("content"))
+        parents, begins = part.column("seed").to_numpy().view(np.uint64), part.column("start").to_numpy()
+        ids = part.column("doc_id")
+        for seed, row, start, size, check in stretches(data, rows, length, ORDERS):
+            own = ids.take(pa.array(row))
+            seed, begin = mix(parents[row] ^ seed), begins[row] + start
+            place = mix(mix(seed ^ own.to_numpy().view(np.uint64)) + begin.view(np.uint64))
+            columns = {"seed": seed, "doc_id": own, "start": begin, "size": size.astype(np.int32), "print": check}
+            yield columns | {"parent": parents[row], "place": place, "content": (data, rows[row] + start)}
+
+
+def _columns(columns: dict, names: list[str], rows: np.ndarray) -> pa.RecordBatch:
+    """The given rows of the named columns; hashes become signed and content is cut out only here."""
+    arrays = []
+    for name in names:
+        if name == "content":
+            data, first = columns[name]
+            last = first + columns["size"]
+            array = pa.array([data[a:b].tobytes() for a, b in zip(first[rows].tolist(), last[rows].tolist())], pa.binary())
+        elif isinstance(columns[name], pa.Array):
+            array = columns[name].take(pa.array(rows))
+        else:
+            values = columns[name][rows]
+            array = pa.array(values.view(np.int64) if values.dtype == np.uint64 else values)
+        arrays.append(array)
+    return pa.RecordBatch.from_arrays(arrays, names=names)
+
+
+def _seeds(cut, length: int):
+    """Only the seeds of stretches."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for columns in cut(batch, length):
+                yield pa.RecordBatch.from_arrays([pa.array(columns["seed"].view(np.int64))], names=["key"])
+
+    return run
+
+
+def _passing(cut, length: int, key: str, wanted, names: list[str]):
+    """Stretches whose ``key`` may be in the broadcast filter ``wanted``."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch):
-                ids = part.column("doc_id")
-                for seed, row, start, size, check in stretches(*text_bytes(part.column("text")), length):
-                    columns = [seed.view(np.int64), ids.take(pa.array(row)), start, size.astype(np.int32), check.view(np.int64)]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["seed", "doc_id", "start", "size", "print"])
+            for columns in cut(batch, length):
+                yield _columns(columns, names, np.flatnonzero(wanted.value.passes(columns[key])))
 
     return run
 
@@ -188,28 +277,6 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["seed", "doc_id", "start", "content"])
 
 
-def _recut(length: int, with_content: bool):
-    """Cut stretches again by further orders of seeds; their content is given only where it is needed."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch, "content"):
-                data, rows = text_bytes(part.column("content"))
-                groups, begins = part.column("seed").to_numpy().view(np.uint64), part.column("start").to_numpy()
-                for seed, row, start, size, check in stretches(data, rows, length, ORDERS):
-                    columns = [pa.array(mix(groups[row] ^ seed).view(np.int64)), part.column("doc_id").take(pa.array(row)), pa.array(begins[row] + start)]
-                    if with_content:
-                        first = rows[row] + start
-                        columns.append(pa.array([data[a:b].tobytes() for a, b in zip(first.tolist(), (first + size).tolist())], pa.binary()))
-                        columns.append(part.column("seed").take(pa.array(row)))
-                        yield pa.RecordBatch.from_arrays(columns, names=["seed", "doc_id", "start", "content", "parent"])
-                    else:
-                        columns += [pa.array(size.astype(np.int32)), pa.array(check.view(np.int64))]
-                        yield pa.RecordBatch.from_arrays(columns, names=["seed", "doc_id", "start", "size", "print"])
-
-    return run
-
-
 def joined_pieces(pieces: Iterator[tuple[int, int, bytes]], length: int) -> Iterator[tuple[int, int, bytes]]:
     """Join pieces of a document, in order of their start, where no run of ``length`` bytes lies between them."""
     last_id, first, text = None, 0, b""
@@ -225,7 +292,10 @@ def joined_pieces(pieces: Iterator[tuple[int, int, bytes]], length: int) -> Iter
 
 
 def _compared(length: int):
-    def run(table: pa.Table) -> pa.Table:
+    def run(table: pa.Table, listed: pa.Table) -> pa.Table:
+        table = table.filter(pc.is_in(table.column("place"), listed.column("place").combine_chunks()))
+        if not table.num_rows:
+            return pa.table({"doc_id": pa.array([], pa.int64()), "start": pa.array([], pa.int64()), "size": pa.array([], pa.int32())})
         table = table.sort_by([("doc_id", "ascending"), ("start", "ascending")])
         columns = (table.column(name).to_pylist() for name in ("doc_id", "start", "content"))
         ids, firsts, parts = zip(*joined_pieces(zip(*columns), length))
@@ -251,29 +321,41 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     them; what still differs within a seed goes to the suffix arrays.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    again, varied = _compared_whole(docs.mapInArrow(_stretches(length), _STRETCHES))
+    again, varied = _compared_whole(docs, _text_stretches, length, _STRETCHES)
 
     places = varied.groupBy("doc_id").agg(F.collect_list(F.struct("seed", "start", "size")).alias("places"))
     places = written(places, "varied-places")
     pieces = written(docs.join(broadcast_if_small(places, SENT_ROWS), "doc_id").mapInArrow(_cut, _PIECES), "pieces")
-    again_cut, varied = _compared_whole(pieces.mapInArrow(_recut(length, False), _STRETCHES))
+    again_cut, varied = _compared_whole(pieces, _piece_stretches, length, _STRETCHES + _PLACES)
 
-    varied = written(varied.select("seed", "doc_id", "start", "size"), "varied-pieces")
+    varied = written(varied.select("size", "parent", "place"), "varied-pieces")
     volume = varied.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     shard = F.pmod(F.xxhash64("parent"), F.lit(volume // SHARD_BYTES + 1))
-    pieces = pieces.mapInArrow(_recut(length, True), _PIECES + ", parent long")
-    pieces = pieces.join(broadcast_if_small(varied.drop("size"), SENT_ROWS), ["seed", "doc_id", "start"])
-    return again.union(again_cut).union(pieces.groupBy(shard).applyInArrow(_compared(length), "doc_id long, start long, size int"))
+    wanted = docs.sparkSession.sparkContext.broadcast(KeyFilter(varied.select(F.col("place").alias("key"))))
+    names = ["doc_id", "start", "content", "parent", "place"]
+    pieces = pieces.mapInArrow(_passing(_piece_stretches, length, "place", wanted, names), "doc_id long, start long, content binary" + _PLACES)
+    compared = pieces.groupBy(shard).cogroup(varied.select("parent", "place").groupBy(shard))
+    return again.union(again_cut).union(compared.applyInArrow(_compared(length), "doc_id long, start long, size int"))
+
 
+def _compared_whole(texts: DataFrame, cut, length: int, schema: str) -> tuple[DataFrame, DataFrame]:
+    """Compare the stretches of ``texts`` as a whole: spans of those that occur before, and first ones whose seed others have too.
 
-def _compared_whole(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Compare stretches as a whole: spans of those that occur before, and first ones whose seed others have too."""
-    seeds = written(parts.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed"), "repeated-seeds")
-    parts = written(parts.join(broadcast_if_small(seeds, SENT_ROWS), "seed", "left_semi"), "repeated-stretches")
+    Most stretches have a seed of their own. They are left out where they are cut, before anything is shuffled; the few
+    that pass the filter by chance have no others to compare with.
+    """
+    work = WorkTables()
+    seeds = texts.mapInArrow(_seeds(cut, length), "key long").groupBy("key").agg(F.count("*").alias("n"))
+    seeds = work.write(seeds.where("n > 1").select("key"), "repeated-seeds")
+    repeated = texts.sparkSession.sparkContext.broadcast(KeyFilter(seeds))
+    work.remove()
+    names = [column.split()[0] for column in schema.split(", ")]
+    parts = written(texts.mapInArrow(_passing(cut, length, "seed", repeated, names), schema), "repeated-stretches")
+    repeated.destroy()
     same = ["seed", "print", "size"]
-    firsts = parts.groupBy(*same).agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
+    firsts = parts.groupBy(*same).agg(F.min(F.struct("doc_id", "start", *names[5:])).alias("first"), F.count("*").alias("n"))
     firsts = written(firsts, "first-stretches")
-    again = parts.join(firsts.where("n > 1"), same).where(F.struct("doc_id", "start") > F.col("first"))
+    again = parts.join(firsts.where("n > 1"), same).where(F.struct("doc_id", "start") > F.struct("first.doc_id", "first.start"))
     varied = firsts.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed")
     return again.select("doc_id", "start", "size"), firsts.join(varied, "seed", "left_semi").select("seed", "size", "first.*")
 

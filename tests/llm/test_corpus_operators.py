@@ -123,6 +123,35 @@ def test_repeated_runs_are_removed(docs, no_docs, texts):
     assert repeated_text.without_repeats(no_docs).count() == 0
 
 
+def test_stretches_are_chosen_where_they_are_cut(spark, monkeypatch):
+    """No stretch is shuffled, and no seed sent as a table, to find those that may repeat."""
+    plans, real = [], repeated_text.written
+
+    def noted(df, name):
+        if name == "repeated-stretches":
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return real(df, name)
+
+    monkeypatch.setattr(repeated_text, "written", noted)
+    line = "a line that two documents share, " * 5
+    docs = spark.createDataFrame([(1, "one " + line), (2, "two " + line + "and more"), (3, "nothing in common")], "doc_id long, text string")
+    left = {row.doc_id: row.n_removed for row in repeated_text.without_repeats(docs).collect()}
+    assert left[2] >= len(line) and left[3] == 0
+    assert len(plans) == 2 and not any("Exchange" in plan for plan in plans)
+
+
+def test_runs_shared_by_sorted_neighbours():
+    parts = [b"x" * 40 + b"one", b"\0" * 35, b"two" + b"x" * 36, b"\0" * 33]
+    text, seen, expected, place = b"\xff".join(parts), set(), [], 0
+    for part in parts:
+        for start in range(len(part) - 31):
+            run = part[start : start + 32]
+            expected += [place + start] if run in seen else []
+            seen.add(run)
+        place += len(part) + 1
+    assert place == len(text) + 1 and repeated_text.earlier_runs(parts, 32).tolist() == expected
+
+
 def test_suffix_arrays():
     rng = random.Random(3)
     for _ in range(200):
