@@ -23,7 +23,7 @@ from pegwatch.session import broadcast_if_small
 LENGTH = 100
 GAP = 1  # the letter between two stretches of a suffix array; 0 ends it and bytes follow
 SEED = 32  # bytes of the short runs
-BLOCK_BYTES = 1 << 18
+BLOCK_BYTES = 1 << 16  # of text hashed at once; its arrays stay in a processor's cache
 SHARD_BYTES = 1 << 20
 SENT_ROWS = 2_000_000  # repeated seeds or documents of up to so many rows are broadcast, more are joined by a shuffle
 ORDERS = range(1, 7)  # orders of the seeds by which differing stretches are cut again before they are sorted
@@ -34,7 +34,7 @@ _PIECES = "seed long, doc_id long, start long, content binary"
 
 
 def _lowest(seeds: np.ndarray, width: int) -> np.ndarray:
-    """Place of the lowest of each ``width`` values in a row, the leftmost of equal ones."""
+    """The lowest of each ``width`` values in a row, the leftmost of equal ones, with its place in the bits of ``_PLACE``."""
     lowest = (seeds & ~np.uint64(_PLACE)) | np.arange(len(seeds), dtype=np.uint64)
     reach = 1
     while 2 * reach <= width:
@@ -42,7 +42,7 @@ def _lowest(seeds: np.ndarray, width: int) -> np.ndarray:
         reach *= 2
     if width > reach:
         lowest = np.minimum(lowest[: reach - width], lowest[width - reach :])
-    return (lowest & np.uint64(_PLACE)).astype(np.int64)
+    return lowest
 
 
 def stretches(data: np.ndarray, rows: np.ndarray, length: int, orders: range = range(1)) -> Iterator[tuple[np.ndarray, ...]]:
@@ -53,30 +53,32 @@ def stretches(data: np.ndarray, rows: np.ndarray, length: int, orders: range = r
     """
     up, down = rolling_powers(BLOCK_BYTES + length)
     ends = rows[1:]
+    edges = np.unique(np.concatenate((rows, ends - length + 1)))  # where runs begin and cease to lie within a row
+    factors = mix(np.array(orders, dtype=np.uint64) + np.uint64(1)) | np.uint64(1)
     for first in range(0, len(data) - length + 1, BLOCK_BYTES):
         part = data[first : first + BLOCK_BYTES + length - 1]
         sums = np.zeros(len(part) + 1, dtype=np.uint64)
-        np.cumsum((part.astype(np.uint64) + np.uint64(1)) * up[: len(part)], out=sums[1:])
+        np.cumsum((part + np.uint64(1)) * up[: len(part)], out=sums[1:])
         plain = (sums[SEED:] - sums[:-SEED]) * down[: len(part) - SEED + 1]
-        seed = np.zeros(len(plain) - length + SEED, dtype=np.uint64)
-        changed = np.zeros(len(seed), dtype=bool)
-        for order in orders:
-            seeds = mix(plain + np.uint64(order))
-            at = _lowest(seeds, length - SEED + 1)
-            changed[1:] |= np.diff(at) != 0
-            seed = mix(seed ^ seeds[at])
-        starts = np.arange(first, first + len(seed))
-        row = np.searchsorted(ends, starts, side="right")
-        whole = np.flatnonzero(starts + length <= ends[row])
-        if not len(whole):
-            continue
-        seed, row, starts, changed = seed[whole], row[whole], starts[whole], changed[whole]
-        changed[1:] |= np.diff(row) != 0
+        # The high bits of a product order the seeds; only the lowest ones are hashed in full.
+        lowest = [_lowest(plain * factor, length - SEED + 1) for factor in factors]
+        changed = np.zeros(len(lowest[0]), dtype=bool)
+        for places in lowest:
+            changed[1:] |= places[1:] != places[:-1]
         changed[0] = True
+        changed[edges[slice(*np.searchsorted(edges, (first, first + len(changed))))] - first] = True
         new = np.flatnonzero(changed)
-        last = np.concatenate((new[1:], [len(seed)])) - 1
-        a, b = starts[new] - first, starts[last] - first + length
-        yield seed[new], row[new], starts[new] - rows[row[new]], b - a, mix((sums[b] - sums[a]) * down[a])
+        last = np.append(new[1:], len(changed)) - 1
+        row = np.searchsorted(ends, new + first, side="right")
+        whole = np.flatnonzero(new + first + length <= ends[row])
+        if not len(whole):
+            continue
+        new, last, row = new[whole], last[whole], row[whole]
+        seed = np.zeros(len(new), dtype=np.uint64)
+        for order, places in zip(orders, lowest):
+            seed = mix(seed ^ mix(plain[(places[new] & np.uint64(_PLACE)).astype(np.int64)] + np.uint64(order)))
+        end = last + length
+        yield seed, row, new + first - rows[row], end - new, mix((sums[end] - sums[new]) * down[new])
 
 
 def _ranks(order: np.ndarray, *keys: np.ndarray) -> np.ndarray:

@@ -140,6 +140,24 @@ def test_stretches_are_chosen_where_they_are_cut(spark, monkeypatch):
     assert len(plans) == 2 and not any("Exchange" in plan for plan in plans)
 
 
+@pytest.mark.parametrize("orders", [range(1), range(1, 7)])
+def test_equal_runs_share_a_seed_and_few_seeds_are_hashed(monkeypatch, orders):
+    """Each run of 100 bytes within a row lies in one stretch; hashing every seed in full would take most of the time."""
+    rng, hashed, mix = random.Random(4), [], repeated_text.mix
+    monkeypatch.setattr(repeated_text, "mix", lambda x: hashed.append(len(x)) or mix(x))
+    line = sentence(rng, 60).encode()
+    texts = [sentence(rng, 9000).encode() + line, b"", b"short", line, b"x" * 99, line + sentence(rng, 9000).encode(), b"y" * 100]
+    data, rows = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+    found, seeds = Counter(), {}
+    for seed, row, start, size, _ in (x for part in repeated_text.stretches(data, rows, 100, orders) for x in zip(*part)):
+        for at in range(start, start + size - 99):
+            found[row, at] += 1
+            seeds.setdefault(texts[row][at : at + 100], set()).add(seed)
+    assert found == {(i, at): 1 for i, text in enumerate(texts) for at in range(len(text) - 99)}
+    assert all(len(own) == 1 for own in seeds.values())
+    assert sum(hashed) < len(orders) * len(data) / 2
+
+
 def test_runs_shared_by_sorted_neighbours():
     parts = [b"x" * 40 + b"one", b"\0" * 35, b"two" + b"x" * 36, b"\0" * 33]
     text, seen, expected, place = b"\xff".join(parts), set(), [], 0
