@@ -7,15 +7,18 @@ import itertools
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from pegwatch.llm import byte_bpe, decontaminate, exact_dedup, jaccard_join, language_id, repeated_text, shard_tree
 from pegwatch.llm import suffix_tree_lm, token_files, url_filter
 from pegwatch.llm.tables import connected_components
+from pegwatch.llm.words import text_slices
 
 WORDS = "red blue Green tree HOUSE river stone cloud été größe".split()
 
@@ -261,6 +264,27 @@ def tree_gain(texts, held_out):
     }, k - 1
 
 
+def test_runs_are_combined_in_little_memory():
+    """A task holds the runs of a few megabytes of text at a time, and counts every run."""
+
+    class Every:
+        def passes(self, keys):
+            return np.ones(len(keys), dtype=bool)
+
+    rng = random.Random(6)
+    texts = pa.array([sentence(rng, 500) for _ in range(2000)])
+    batch, filters, counted = pa.RecordBatch.from_arrays([texts], ["text"]), (Every(), Every(), Every()), 0
+    tracemalloc.start()
+    try:
+        for part in text_slices(batch, limit=suffix_tree_lm.RUN_BYTES):
+            counted += suffix_tree_lm.combined_runs(part, 3, filters)[2].sum()
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert counted == 2000 * 499  # contexts of three words, the end before each text included
+    assert peak < 8 * texts.nbytes  # 12 times as much for all of them at once
+
+
 def test_rare_repeats_count_in_a_large_corpus(spark):
     """A passage learnt from two texts raises the score of a third one, also among five million other words."""
     rng = random.Random(5)
