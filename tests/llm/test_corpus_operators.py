@@ -305,6 +305,21 @@ def test_context_gains_equal_plain_counting(spark):
     assert {i: r.score - r.base_score for i, r in found.items()} == pytest.approx(expected, abs=1e-6)
 
 
+def test_places_first_take_few_words_along(spark, monkeypatch):
+    """Most places stop after a word or two, so many words sent with each would only fill the disk."""
+    taken, grow = [], suffix_tree_lm._grow
+
+    def noted(docs, known, length, reach, groups):
+        taken.append(reach - length)
+        return grow(docs, known, length, reach, groups)
+
+    monkeypatch.setattr(suffix_tree_lm, "_grow", noted)
+    passages = [f"{x} {' '.join(f'w{k}-{i}' for i in range(k - 1))} {x}{x}" for k in range(1, 7) for x in "pq"] * 6
+    docs = spark.createDataFrame(list(enumerate(passages)), "doc_id long, text string")
+    assert suffix_tree_lm.score_texts(docs, F.col("doc_id") == 0).count() == len(passages)
+    assert taken and taken[0] <= suffix_tree_lm.SHORT
+
+
 def test_long_contexts_are_grown_together(spark):
     """For each length to 55, a made-up passage ends in a word that only its first word tells; lengths need no jobs of their own."""
     passages = [f"{x} {' '.join(f'w{k}-{i}' for i in range(k - 1))} {x}{x}" for k in range(1, 56) for x in "pq"]
